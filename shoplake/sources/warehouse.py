@@ -14,6 +14,7 @@ The root is an argument or, when omitted, a folder below the cluster's shared
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -91,7 +92,7 @@ def replace_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     target = f"{table_location(root, layer, name)}/{version}"
     df.write.mode("errorifexists").parquet(target)
     published = spark.read.parquet(target)
-    published.createOrReplaceTempView(f"{layer}_{name}")
+    published.createOrReplaceTempView(re.sub(r"\W", "_", f"{layer}_{name}"))
     return published
 
 
