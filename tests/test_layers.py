@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from shoplake.plans import layers, layers_sql
@@ -23,5 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, job, sql, ordered):
-    assert_same_rows(job(spark, sf001), duckdb_result(sf001, sql), ordered=ordered)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_matches_sql(spark, data_dir, scale, name, job, sql, ordered):
+    folder = os.path.join(data_dir, scale)
+    assert_same_rows(job(spark, folder), duckdb_result(folder, sql), ordered=ordered)
