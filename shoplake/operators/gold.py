@@ -66,7 +66,7 @@ def top_products(enriched: DataFrame, products_clean: DataFrame) -> DataFrame:
             F.sum("units").alias("total_quantity_sold"),
             F.sum("revenue").cast("double").alias("total_revenue"),
         )
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc("name"), F.asc("category"))
+        .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("name"), F.asc_nulls_last("category"))
     )
 
 
