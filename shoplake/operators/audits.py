@@ -166,6 +166,8 @@ def trace_sales(
     products: DataFrame,
     customers_clean: DataFrame,
     products_clean: DataFrame,
+    customers_rows_at_most: int | None = None,
+    products_rows_at_most: int | None = None,
 ) -> DataFrame:
     """Every raw sale with how many clean customer and product rows it meets.
 
@@ -184,8 +186,20 @@ def trace_sales(
             F.coalesce(F.col(f"{prefix}_versions"), F.lit(0)).alias(f"{prefix}_versions"),
         )
 
-    traced = join_dimension(sales, id_stats(customers, customers_clean, "customer_id", "customer"), "customer_id", "left")
-    traced = join_dimension(traced, id_stats(products, products_clean, "product_id", "product"), "product_id", "left")
+    traced = join_dimension(
+        sales,
+        id_stats(customers, customers_clean, "customer_id", "customer"),
+        "customer_id",
+        "left",
+        dim_rows_at_most=customers_rows_at_most,
+    )
+    traced = join_dimension(
+        traced,
+        id_stats(products, products_clean, "product_id", "product"),
+        "product_id",
+        "left",
+        dim_rows_at_most=products_rows_at_most,
+    )
     return traced.select(
         *sales.columns,
         F.coalesce(F.col("customer_known"), F.lit(False)).alias("customer_known"),

@@ -23,7 +23,9 @@ def _cents(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("amount_cents", to_money(F.col("total_amount")))
 
 
-def sales_by_country(enriched: DataFrame, customers_clean: DataFrame) -> DataFrame:
+def sales_by_country(
+    enriched: DataFrame, customers_clean: DataFrame, customers_rows_at_most: int | None = None
+) -> DataFrame:
     """Revenue, distinct sales and distinct buying customers per country.
 
     The country is the re-joined clean customer row's; a repeated sale adds
@@ -37,7 +39,7 @@ def sales_by_country(enriched: DataFrame, customers_clean: DataFrame) -> DataFra
     countries = customers_clean.groupBy("customer_id", "country").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    joined = join_dimension(pairs, countries, "customer_id")
+    joined = join_dimension(pairs, countries, "customer_id", dim_rows_at_most=customers_rows_at_most)
     return joined.groupBy("country").agg(
         F.sum(F.col("amount") * F.col("copies")).cast("double").alias("total_sales"),
         F.count_distinct("sale_id").alias("number_of_sales"),
@@ -45,7 +47,9 @@ def sales_by_country(enriched: DataFrame, customers_clean: DataFrame) -> DataFra
     )
 
 
-def top_products(enriched: DataFrame, products_clean: DataFrame) -> DataFrame:
+def top_products(
+    enriched: DataFrame, products_clean: DataFrame, products_rows_at_most: int | None = None
+) -> DataFrame:
     """Units and revenue per (name, category), highest revenue first.
 
     Different ids with equal name and category merge.  No limit, no rank.
@@ -59,7 +63,9 @@ def top_products(enriched: DataFrame, products_clean: DataFrame) -> DataFrame:
         )
     )
     names = products_clean.select("product_id", "name", "category")
-    joined = join_dimension(per_product, names, "product_id", unique_keys=True)
+    joined = join_dimension(
+        per_product, names, "product_id", unique_keys=True, dim_rows_at_most=products_rows_at_most
+    )
     return (
         joined.groupBy("name", "category")
         .agg(
@@ -70,7 +76,9 @@ def top_products(enriched: DataFrame, products_clean: DataFrame) -> DataFrame:
     )
 
 
-def client_activity(enriched: DataFrame, customers_clean: DataFrame) -> DataFrame:
+def client_activity(
+    enriched: DataFrame, customers_clean: DataFrame, customers_rows_at_most: int | None = None
+) -> DataFrame:
     """Purchases (not distinct), spend and latest purchase per customer row."""
     per_customer = (
         _cents(enriched)
@@ -82,7 +90,9 @@ def client_activity(enriched: DataFrame, customers_clean: DataFrame) -> DataFram
         )
     )
     rows = customers_clean.select("customer_id", "name", "country")
-    joined = join_dimension(per_customer, rows, "customer_id", unique_keys=True)
+    joined = join_dimension(
+        per_customer, rows, "customer_id", unique_keys=True, dim_rows_at_most=customers_rows_at_most
+    )
     return joined.groupBy("customer_id", "name", "country").agg(
         F.sum("purchases").alias("number_of_purchases"),
         F.sum("spent").cast("double").alias("total_spent"),

@@ -45,13 +45,21 @@ def join_dimension(
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
     buckets: int = SALT_BUCKETS,
     unique_keys: bool = False,
+    dim_rows_at_most: int | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` with a size-checked strategy.
 
     ``unique_keys`` says the fact side has one row per key (for example after
     an aggregation by ``key``), so no key can be hot and no salting is needed.
+    ``dim_rows_at_most`` is a proven upper bound on the dimension's rows
+    (such as the row count of the raw table it was cleaned from); without
+    one, the dimension is counted up to the broadcast limit.
     """
-    if has_at_most(dim, broadcast_rows):
+    if dim_rows_at_most is not None and dim_rows_at_most <= broadcast_rows:
+        small = True
+    else:
+        small = has_at_most(dim, broadcast_rows)
+    if small:
         return fact.join(F.broadcast(dim), key, how)
     if unique_keys:
         return fact.join(dim, key, how)

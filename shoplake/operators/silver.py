@@ -71,12 +71,18 @@ def clean_products_exact(products: DataFrame) -> DataFrame:
 
 
 def enrich_sales_exact(
-    sales: DataFrame, customers_clean: DataFrame, products_clean: DataFrame
+    sales: DataFrame,
+    customers_clean: DataFrame,
+    products_clean: DataFrame,
+    customers_rows_at_most: int | None = None,
+    products_rows_at_most: int | None = None,
 ) -> DataFrame:
     """The enriched fact plus the exact decimal line amount ``amount_cents``.
 
     ``products_clean`` may carry ``price_cents``; it is derived from ``price``
-    when absent.
+    when absent.  The ``*_rows_at_most`` bounds (the raw row counts the
+    dimensions were cleaned from) let the joins choose a broadcast without
+    counting the clean tables.
     """
     facts = sales.where(F.col("sale_id").isNotNull()).select(
         "sale_id", "sale_date", "customer_id", "product_id", "quantity"
@@ -89,8 +95,8 @@ def enrich_sales_exact(
     products = products_clean.select(
         "product_id", F.col("name").alias("product_name"), "category", "price_cents"
     )
-    joined = join_dimension(facts, products, "product_id")
-    joined = join_dimension(joined, customers, "customer_id")
+    joined = join_dimension(facts, products, "product_id", dim_rows_at_most=products_rows_at_most)
+    joined = join_dimension(joined, customers, "customer_id", dim_rows_at_most=customers_rows_at_most)
     line = amount(F.col("quantity"), F.col("price_cents"))
     return joined.select(
         *ENRICHED_COLUMNS[:-1],

@@ -75,7 +75,9 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 2
 
 def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     s = Silver.build(Bronze.read(spark, folder))
-    return analytics.approx_buyers_by_country(s.enriched, s.customers)
+    return analytics.approx_buyers_by_country(
+        s.enriched, s.customers, customers_rows_at_most=s.customers_rows_at_most
+    )
 
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

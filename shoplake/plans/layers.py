@@ -23,13 +23,21 @@ class Silver:
     customers: DataFrame
     products: DataFrame
     enriched: DataFrame
+    customers_rows_at_most: int | None = None
+    products_rows_at_most: int | None = None
 
     @classmethod
     def build(cls, bronze: Bronze) -> "Silver":
+        """Lazy silver tables.  The raw dimension row counts (answered from
+        Parquet metadata) bound the clean dimensions' sizes for the joins."""
+        customers_bound = bronze.customers.count()
+        products_bound = bronze.products.count()
         customers = silver.clean_customers(bronze.customers)
         products = silver.clean_products_exact(bronze.products)
-        enriched = silver.enrich_sales_exact(bronze.sales, customers, products)
-        return cls(customers=customers, products=products, enriched=enriched)
+        enriched = silver.enrich_sales_exact(
+            bronze.sales, customers, products, customers_bound, products_bound
+        )
+        return cls(customers, products, enriched, customers_bound, products_bound)
 
     def public(self) -> "Silver":
         """The tables with their published columns only."""
@@ -37,6 +45,8 @@ class Silver:
             customers=self.customers,
             products=self.products.drop("price_cents"),
             enriched=self.enriched.drop("amount_cents"),
+            customers_rows_at_most=self.customers_rows_at_most,
+            products_rows_at_most=self.products_rows_at_most,
         )
 
 
@@ -49,9 +59,9 @@ class Gold:
     @classmethod
     def build(cls, s: Silver) -> "Gold":
         return cls(
-            sales_by_country=gold.sales_by_country(s.enriched, s.customers),
-            top_products=gold.top_products(s.enriched, s.products),
-            client_activity=gold.client_activity(s.enriched, s.customers),
+            sales_by_country=gold.sales_by_country(s.enriched, s.customers, s.customers_rows_at_most),
+            top_products=gold.top_products(s.enriched, s.products, s.products_rows_at_most),
+            client_activity=gold.client_activity(s.enriched, s.customers, s.customers_rows_at_most),
         )
 
 

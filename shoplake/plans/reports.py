@@ -14,7 +14,15 @@ from shoplake.sources.tables import Bronze
 
 def _traced(bronze: Bronze) -> DataFrame:
     s = Silver.build(bronze)
-    return audits.trace_sales(bronze.sales, bronze.customers, bronze.products, s.customers, s.products)
+    return audits.trace_sales(
+        bronze.sales,
+        bronze.customers,
+        bronze.products,
+        s.customers,
+        s.products,
+        s.customers_rows_at_most,
+        s.products_rows_at_most,
+    )
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:

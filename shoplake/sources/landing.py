@@ -64,9 +64,17 @@ def route(landed: DataFrame) -> DataFrame:
     ).withColumn("routed", F.col("entity").isNotNull())
 
 
-def files_of(landed: DataFrame, entity: str) -> DataFrame:
-    """Routed files of one entity with their batch date."""
-    return route(landed).where(F.col("entity") == entity)
+def files_of(landed: DataFrame, entity: str, spread: int | None = None) -> DataFrame:
+    """Routed files of one entity with their batch date.
+
+    Parsing is CPU work per file; ``spread`` hash-distributes the files over
+    that many tasks first (by default the session's shuffle partitions), so
+    a landing table stored in few large row groups is still parsed in
+    parallel.  A single file always stays in one task.
+    """
+    routed = route(landed).where(F.col("entity") == entity)
+    tasks = spread or int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return routed.repartition(tasks, "file_path")
 
 
 # -- CSV ----------------------------------------------------------------------
@@ -164,33 +172,21 @@ def parse_product_files(files: DataFrame) -> DataFrame:
 
 _COLUMN_OBJECT_START = r'^\s*\{\s*"(?:[^"\\]|\\.)*+"\s*:\s*\{'
 _SECOND_TOP_LEVEL = r"\}\s*\n\s*\{"
-
-
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _json_integer(v: Column) -> tuple[Column, Column]:
-    kind = _kind(v)
-    ok = v.isNull() | kind.isin("BIGINT", "VOID")
-    value = F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-    return value, ok
-
-
-def _json_date(v: Column) -> tuple[Column, Column]:
-    kind = _kind(v)
-    from_millis = epoch_millis_to_date(F.try_variant_get(v, "$", "bigint"))
-    from_text = iso_text_to_date(F.try_variant_get(v, "$", "string"))
-    value = F.when(kind == "BIGINT", from_millis).when(kind == "STRING", from_text)
-    ok = v.isNull() | (kind == "VOID") | value.isNotNull()
-    return value, ok
+# A sale record typed strictly: an id or quantity that is not a JSON integer
+# within 64 bits (a quoted number, 2.0, true, an overflow) or a record that
+# is not a JSON object fills the corrupt-record column instead.
+_SALE_RECORD = (
+    "sale_id bigint, customer_id bigint, product_id bigint, quantity bigint, "
+    "sale_date variant, _corrupt_record string"
+)
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
 def sale_records(files: DataFrame) -> DataFrame:
-    """Sale records of routed files as variant cells, one row per record.
+    """Sale records of routed files as JSON object text, one row per record.
 
-    Columns: file columns, ``record_no``, ``raw_record``, ``is_object`` and
-    one variant cell per sale column (SQL null when the field is absent).
+    Columns: file columns, ``record_no``, ``raw_record`` (the line, or the row
+    key of a column-oriented body) and ``record_json``.
     """
     body = F.col("body")
     columns_map = F.from_json(body, "map<string, map<string, variant>>")
@@ -201,23 +197,31 @@ def sale_records(files: DataFrame) -> DataFrame:
         {"_columns": F.when(column_oriented, columns_map), "_column_oriented": column_oriented}
     )
 
-    # Column-oriented bodies: one record per key of the union of inner keys.
-    keys = F.array_distinct(
-        F.flatten(F.transform(F.map_values("_columns"), lambda inner: F.map_keys(inner)))
+    # Column-oriented bodies: every (column, row key, value) cell is exploded
+    # and cells are regrouped by (file, row key) -- one record per key of the
+    # union of the inner keys, a missing cell being an absent field.  This is
+    # linear in the cells, with a shuffle keyed by file and row key.  The
+    # regrouped cells are written back as one JSON object per record.
+    cells = (
+        staged.where("_column_oriented")
+        .select("file_path", "batch_date", F.explode("_columns").alias("_column", "_inner"))
+        .select("file_path", "batch_date", "_column", F.explode("_inner").alias("raw_record", "_value"))
+        .where(F.col("_column").isin(list(SALE_COLUMNS)))
     )
     by_key = (
-        staged.where("_column_oriented")
-        .select("file_path", "batch_date", "_columns", F.posexplode(keys).alias("record_no", "raw_record"))
+        cells.groupBy("file_path", "batch_date", "raw_record")
+        .agg(
+            *[
+                F.first(F.when(F.col("_column") == c, F.col("_value")), ignorenulls=True).alias(c)
+                for c in SALE_COLUMNS
+            ]
+        )
         .select(
             "file_path",
             "batch_date",
-            "record_no",
+            F.lit(None).cast("int").alias("record_no"),
             "raw_record",
-            F.lit(True).alias("is_object"),
-            *[
-                F.try_element_at(F.try_element_at("_columns", F.lit(c)), F.col("raw_record")).alias(c)
-                for c in SALE_COLUMNS
-            ],
+            F.to_json(F.struct(*SALE_COLUMNS)).alias("record_json"),
         )
     )
 
@@ -229,35 +233,31 @@ def sale_records(files: DataFrame) -> DataFrame:
     by_line = (
         staged.where(~F.col("_column_oriented"))
         .select("file_path", "batch_date", F.posexplode(lines).alias("record_no", "raw_record"))
-        .withColumn("_v", F.try_parse_json("raw_record"))
-        .select(
-            "file_path",
-            "batch_date",
-            "record_no",
-            "raw_record",
-            F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False)).alias("is_object"),
-            *[F.variant_get("_v", f"$['{c}']", "variant").alias(c) for c in SALE_COLUMNS],
-        )
+        .withColumn("record_json", F.col("raw_record"))
     )
     return by_key.unionByName(by_line)
 
 
 def parse_sale_files(files: DataFrame) -> DataFrame:
     """Sale records of routed files, with ``loaded`` telling good from reject."""
-    cells = sale_records(files)
-    ok = F.col("is_object")
-    values = {}
-    for c in SALE_COLUMNS:
-        value, good = (_json_date if c == "sale_date" else _json_integer)(F.col(c))
-        values[c] = value
-        ok = ok & good
-    return cells.select(
+    records = sale_records(files).withColumn(
+        "_r", F.from_json("record_json", _SALE_RECORD, _STRICT)
+    )
+    date_cell = F.col("_r.sale_date")
+    kind = F.schema_of_variant(date_cell)
+    from_millis = epoch_millis_to_date(F.try_variant_get(date_cell, "$", "bigint"))
+    from_text = iso_text_to_date(F.try_variant_get(date_cell, "$", "string"))
+    sale_date = F.when(kind == "BIGINT", from_millis).when(kind == "STRING", from_text)
+    date_ok = date_cell.isNull() | (kind == "VOID") | sale_date.isNotNull()
+    ok = F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull() & date_ok
+    return records.select(
         "file_path",
         "batch_date",
         "record_no",
         "raw_record",
         F.coalesce(ok, F.lit(False)).alias("loaded"),
-        *[values[c].alias(c) for c in SALE_COLUMNS],
+        *[F.col(f"_r.{c}").alias(c) for c in SALE_COLUMNS[:-1]],
+        sale_date.alias("sale_date"),
     )
 
 
