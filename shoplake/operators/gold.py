@@ -1,11 +1,14 @@
 """Gold layer: revenue by country, the product ranking and client activity.
 
 Each gold table joins the enriched fact to a clean dimension *again*, so a
-dimension id with k clean rows multiplies its enriched rows by k.  Instead of
-joining every enriched row, the fact is first aggregated by the join key
+dimension id with k clean rows multiplies its enriched rows by k.  The
+product ranking and client activity first aggregate the fact by the join key
 (map-side partial aggregation makes that a small shuffle, and a hot key
-collapses to one row); the per-key partials are then joined to the dimension
-and combined per output group.  Sums are exact decimals, reported as doubles.
+collapses to one row) and join the per-key partials to the dimension.
+Revenue by country needs distinct sale ids per country, so it joins the
+enriched rows to one row per (customer_id, country) carrying the number of
+clean rows behind it, and aggregates once.  Sums are exact decimals,
+reported as doubles.
 """
 
 from __future__ import annotations
@@ -31,17 +34,13 @@ def sales_by_country(
     The country is the re-joined clean customer row's; a repeated sale adds
     its revenue every time but counts once.
     """
-    pairs = (
-        _cents(enriched)
-        .groupBy("customer_id", "sale_id")
-        .agg(F.sum("amount_cents").alias("amount"))
-    )
+    rows = _cents(enriched).select("customer_id", "sale_id", "amount_cents")
     countries = customers_clean.groupBy("customer_id", "country").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    joined = join_dimension(pairs, countries, "customer_id", dim_rows_at_most=customers_rows_at_most)
+    joined = join_dimension(rows, countries, "customer_id", dim_rows_at_most=customers_rows_at_most)
     return joined.groupBy("country").agg(
-        F.sum(F.col("amount") * F.col("copies")).cast("double").alias("total_sales"),
+        F.sum(F.col("amount_cents") * F.col("copies")).cast("double").alias("total_sales"),
         F.count_distinct("sale_id").alias("number_of_sales"),
         F.count_distinct("customer_id").alias("number_of_customers"),
     )

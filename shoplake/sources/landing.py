@@ -67,13 +67,17 @@ def route(landed: DataFrame) -> DataFrame:
 def files_of(landed: DataFrame, entity: str, spread: int | None = None) -> DataFrame:
     """Routed files of one entity with their batch date.
 
-    Parsing is CPU work per file; ``spread`` hash-distributes the files over
-    that many tasks first (by default the session's shuffle partitions), so
-    a landing table stored in few large row groups is still parsed in
-    parallel.  A single file always stays in one task.
+    Parsing is CPU work per file.  When the landing table arrives in fewer
+    input partitions than ``spread`` (by default the session's shuffle
+    partitions), the files are hash-distributed over that many tasks first,
+    so a table stored in a few large row groups is still parsed in parallel;
+    an input that is already split widely is parsed where it is read.  A
+    single file always stays in one task.
     """
     routed = route(landed).where(F.col("entity") == entity)
     tasks = spread or int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if landed.isStreaming or landed.rdd.getNumPartitions() >= tasks:
+        return routed
     return routed.repartition(tasks, "file_path")
 
 
