@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Name parts, countries and product words for generated rows.
 FIRST_NAMES = ("Ann", "Bob", "Chloe", "Daniel", "Emily", "Farid", "Grace", "Hugo", "Ines", "Jonas")
-LAST_NAMES = ("Lee", "Garcia", "Smith", "Okafor", "Novak", "Silva", "Tanaka", "Müller", "Khan", "Rossi")
+LAST_NAMES = ("Lee", "Garcia", "Smith", "Okafor", "Novak", "Silva", "Tanaka", "Mueller", "Khan", "Rossi")
 COUNTRIES = ("France", "Peru", "Japan", "Kenya", "Canada", "Norway", "India", "Brazil", "Chad", "Spain")
 PRODUCT_WORDS = ("lamp", "ball", "mug", "chair", "tent", "kettle", "novel", "scarf", "drill", "poster")
 CATEGORIES = ("Electronics", "Clothing", "Sports", "Home", "Books")

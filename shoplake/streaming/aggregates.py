@@ -55,6 +55,13 @@ def _enrich_stream(
     )
 
 
+def hold_fixed(dimension: DataFrame) -> DataFrame:
+    """Materialise a dimension once (a reliable checkpoint in the session's
+    checkpoint folder) so every micro-batch joins the same rows without
+    recomputing them."""
+    return dimension.checkpoint()
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -85,6 +92,7 @@ def streaming_sales_by_country(
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Run the revenue-by-country stream until caught up; return the current table."""
+    customers_clean, products_clean = hold_fixed(customers_clean), hold_fixed(products_clean)
     enriched = _enrich_stream(sales_stream(spark, source, files_per_trigger), customers_clean, products_clean)
     # The gold table re-joins clean customers: every enriched row counts once
     # per clean row of its customer id, grouped by that row's country.
@@ -139,6 +147,7 @@ def streaming_client_activity(
     that batch touched; they are appended by batch id and the activity table
     is the latest version of each row.
     """
+    customers_clean, products_clean = hold_fixed(customers_clean), hold_fixed(products_clean)
     enriched = _enrich_stream(sales_stream(spark, source, files_per_trigger), customers_clean, products_clean)
     paired = enriched.select("sale_id", "sale_date", "customer_id", "amount_cents").join(
         customers_clean.select("customer_id", "name", "country"), "customer_id"
