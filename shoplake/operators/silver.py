@@ -31,18 +31,19 @@ ENRICHED_COLUMNS = (
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Keyed customers with an e-mail, text normalised, whole-row duplicates removed.
 
-    The rows are hash-partitioned by ``customer_id`` before the de-duplication,
-    so the result comes out partitioned by the key the sales join uses.
+    The rows are hash-partitioned by ``customer_id`` first: the text
+    normalisation then runs on every task whatever the input's layout, the
+    de-duplication needs no second exchange (its grouping contains the key),
+    and the result comes out partitioned by the key the sales join uses.
     """
-    normalised = customers.where(
-        F.col("customer_id").isNotNull() & F.col("email").isNotNull()
-    ).select(
+    keyed = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+    normalised = keyed.repartition("customer_id").select(
         "customer_id",
         title_case(trim_spaces("name")).alias("name"),
         upper_trimmed("country").alias("country"),
         lower_trimmed("email").alias("email"),
     )
-    return normalised.repartition("customer_id").distinct()
+    return normalised.distinct()
 
 
 def clean_products(products: DataFrame) -> DataFrame:
