@@ -47,6 +47,7 @@ def test_identity_clusters_match_union_find(spark, data_dir):
 
 
 def test_chained_links(spark):
+    # Made-up customers whose e-mails chain ids 1-2-3 together.
     rows = [(1, "a", "x", "p@q.org"), (2, "b", "x", "p@q.org"), (2, "b", "x", "r@s.org"),
             (3, "c", "x", "r@s.org"), (4, "d", "x", "bad"), (5, "e", "x", "bad")]
     df = spark.createDataFrame(rows, "customer_id long, name string, country string, email string")

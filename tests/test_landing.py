@@ -72,6 +72,7 @@ def _files(spark, rows):
 def test_csv_quoting_rules(spark):
     import datetime as dt
 
+    # A made-up product file covering quoting, short, long and malformed records.
     body = (
         "id,name,category,price\n"
         '1,"a, b",Home,1.5\n'
@@ -100,6 +101,8 @@ def test_csv_quoting_rules(spark):
 def test_bom_crlf_and_header_only(spark):
     import datetime as dt
 
+    # Made-up customer files: a byte-order mark with CRLF, a header-only file,
+    # an empty marker file and a file outside the entity folders.
     rows = [
         ("raw/customers/batch_date=2025-01-02/a.csv", dt.datetime(2025, 1, 3),
          "﻿customer_id,name,country,email\r\n1,Ann,Peru,a@x.org\r\n\r\n,,,\r\n"),
@@ -115,6 +118,7 @@ def test_bom_crlf_and_header_only(spark):
 def test_sales_shapes(spark):
     import datetime as dt
 
+    # Made-up sales files: one column-oriented body and JSON lines with bad records.
     column_body = (
         '{"sale_id":{"0":100,"1":101},"customer_id":{"0":1,"1":1},"product_id":{"0":10,"1":11},'
         '"quantity":{"1":1,"0":2},"sale_date":{"0":1735689600000,"1":1735862400000}}'
