@@ -100,3 +100,17 @@ def read_current(spark: SparkSession, root: str, layer: str, name: str) -> DataF
     """The current version of a published table, or None when there is none."""
     path = current_version(spark, root, layer, name)
     return spark.read.parquet(path) if path else None
+
+
+def register_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("silver", "gold")) -> list[str]:
+    """Register the current version of every published table of ``layers`` as
+    the temporary view ``<layer>_<name>``; returns the view names."""
+    views = []
+    for layer in layers:
+        for name in list_children(spark, f"{root}/{layer}"):
+            path = current_version(spark, root, layer, name)
+            if path:
+                view = re.sub(r"\W", "_", f"{layer}_{name}")
+                spark.read.parquet(path).createOrReplaceTempView(view)
+                views.append(view)
+    return views

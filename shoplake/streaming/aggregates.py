@@ -109,14 +109,17 @@ def streaming_sales_by_country(
         .groupBy("country").agg(F.count(F.lit(1)).alias("number_of_customers"))
     )
     parts = {"revenue": revenue, "sales": sales, "buyers": buyers}
-    for name, frame in parts.items():
-        query = (
-            frame.writeStream.outputMode("complete")
-            .foreachBatch(_snapshot_writer(f"{root}/sales_by_country/{name}"))
-            .option("checkpointLocation", f"{root}/_checkpoints/sales_by_country_{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
+    # The three measures are independent queries, each with its own
+    # checkpoint; they run side by side.
+    queries = [
+        frame.writeStream.outputMode("complete")
+        .foreachBatch(_snapshot_writer(f"{root}/sales_by_country/{name}"))
+        .option("checkpointLocation", f"{root}/_checkpoints/sales_by_country_{name}")
+        .trigger(availableNow=True)
+        .start()
+        for name, frame in parts.items()
+    ]
+    for query in queries:
         _run(query)
     base = f"{root}/sales_by_country"
     rev = _latest_snapshot(spark, f"{base}/revenue")

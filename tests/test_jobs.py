@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import daily, ingest, layers
 from shoplake.sources import files, landing
 from shoplake.sources.tables import Bronze, read_table
-from shoplake.sources.warehouse import read_current
+from shoplake.sources.warehouse import read_current, register_layers
 from tests.builders import DIRTY_CUSTOMERS, DIRTY_PRODUCTS, DIRTY_SALES, bronze
 
 
@@ -87,6 +87,9 @@ def test_daily_run_gate(spark, scratch_dir):
     assert gold_after == gold_before
     silver_after = read_current(spark, root, "silver", "sales_enriched")
     assert silver_after.count() == 5
+    views = register_layers(spark, root)
+    assert {"gold_sales_by_country", "silver_sales_enriched"} <= set(views)
+    assert sorted(map(tuple, spark.table("gold_sales_by_country").collect()), key=str) == gold_before
     try:
         daily.run_daily_batch(spark, f"{scratch_dir}/dirty", dt.date(2025, 1, 8), root)
     except ValueError as error:
