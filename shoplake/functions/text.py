@@ -47,10 +47,12 @@ def title_case(c: Column | str) -> Column:
 
 
 def upper_trimmed(c: Column | str) -> Column:
+    """Upper case of the value with outer spaces removed."""
     return F.upper(trim_spaces(c))
 
 
 def lower_trimmed(c: Column | str) -> Column:
+    """Lower case of the value with outer spaces removed."""
     return F.lower(trim_spaces(c))
 
 

@@ -28,11 +28,13 @@ def _check(name: str, violations: DataFrame) -> DataFrame:
 
 
 def customers_null_check(customers_clean: DataFrame) -> DataFrame:
+    """Clean customer rows with a null id or e-mail (one-row count)."""
     bad = F.col("customer_id").isNull() | F.col("email").isNull()
     return _check("customers_null_check", customers_clean.agg(F.count_if(bad).alias("violations")))
 
 
 def products_price_check(products_clean: DataFrame) -> DataFrame:
+    """Clean product rows whose rounded price is at most 0 (one-row count)."""
     bad = F.col("price") <= 0
     return _check("products_price_check", products_clean.agg(F.count_if(bad).alias("violations")))
 
@@ -53,6 +55,7 @@ def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def sales_orphan_check(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Raw sale rows with no raw customer, null ids included (one-row count)."""
     return _check(
         "sales_orphan_check",
         orphan_sales(sales, customers).agg(F.count(F.lit(1)).alias("violations")),

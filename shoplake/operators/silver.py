@@ -58,6 +58,7 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 
 def clean_products_exact(products: DataFrame) -> DataFrame:
+    """``clean_products`` plus the exact cents of the price as ``price_cents``."""
     rounded = round_price(F.col("price"))
     normalised = products.where(
         F.col("product_id").isNotNull() & (F.col("price") > 0) & ~F.isnan("price")

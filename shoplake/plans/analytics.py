@@ -18,62 +18,76 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer id: its newest raw record and its number of versions."""
     return history.current_state(
         Bronze.read(spark, folder).customers, "customer_id", ["name", "country", "email"]
     )
 
 
 def product_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product id: its newest raw record and its number of versions."""
     return history.current_state(
         Bronze.read(spark, folder).products, "product_id", ["name", "category", "price"]
     )
 
 
 def sales_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sale id: the latest batch's record, its copies and versions."""
     return history.sales_latest_version(Bronze.read(spark, folder).sales)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of each customer id's attributes over batch dates."""
     return history.customer_history(Bronze.read(spark, folder).customers)
 
 
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a product id's batch price, with old and new price."""
     return history.price_change_history(Bronze.read(spark, folder).products)
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per (country, category), per country and in total."""
     return analytics.revenue_rollup(_enriched(spark, folder))
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category with one column per month of 2025."""
     return analytics.monthly_category_revenue(_enriched(spark, folder))
 
 
 def rolling_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and trailing seven-day revenue per country."""
     return analytics.rolling_revenue_by_country(_enriched(spark, folder))
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer, scored 1-5."""
     return analytics.customer_rfm_scores(_enriched(spark, folder), as_of)
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-purchase month buying again k months later."""
     return analytics.monthly_cohort_retention(_enriched(spark, folder))
 
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct purchase days per customer and the gaps between them."""
     return analytics.purchase_gaps(_enriched(spark, folder))
 
 
 def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets (customer and day) holding each pair of product names."""
     return analytics.product_pair_counts(_enriched(spark, folder))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 20) -> DataFrame:
+    """Sets of one to three product names found together in enough baskets."""
     return analytics.frequent_product_sets(_enriched(spark, folder), min_baskets)
 
 
 def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct buyers and exact revenue per country."""
     s = Silver.build(Bronze.read(spark, folder))
     return analytics.approx_buyers_by_country(
         s.enriched, s.customers, customers_rows_at_most=s.customers_rows_at_most
@@ -81,20 +95,25 @@ def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of line amounts per category."""
     return analytics.order_value_quantiles(_enriched(spark, folder))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped by shared valid e-mail addresses, chains included."""
     return identity.identity_clusters(Silver.build(Bronze.read(spark, folder)).customers)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural k-means segments of buying customers."""
     return modeling.customer_segments(_enriched(spark, folder))
 
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per category forecast for each of the next seven days."""
     return modeling.category_demand_forecast(_enriched(spark, folder))
 
 
 def sale_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each enriched line is for its customer and product."""
     return modeling.sale_anomaly_scores(Silver.build(Bronze.read(spark, folder)).public().enriched)

@@ -66,10 +66,12 @@ class Gold:
 
 
 def build_silver(spark: SparkSession, folder: str) -> Silver:
+    """The silver tables (lazy) built from the bronze tables of ``folder``."""
     return Silver.build(Bronze.read(spark, folder))
 
 
 def gate_report(bronze: Bronze, s: Silver) -> DataFrame:
+    """The quality-gate report on bronze and silver."""
     return quality.quality_report(s.customers, s.products, bronze.sales, bronze.customers)
 
 
@@ -98,14 +100,17 @@ def enrich_sales(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, distinct sales and distinct buyers per country (gold)."""
     return Gold.build(build_silver(spark, folder)).sales_by_country
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product name and category, highest revenue first (gold)."""
     return Gold.build(build_silver(spark, folder)).top_products
 
 
 def client_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, spend and last purchase date per customer row (gold)."""
     return Gold.build(build_silver(spark, folder)).client_activity
 
 
@@ -148,19 +153,23 @@ def summarise_run(
 def run_summary(
     spark: SparkSession, folder: str, batch_date: dt.date = DEFAULT_BATCH_DATE
 ) -> DataFrame:
+    """The run's date, country rows, total revenue and product rows."""
     g = Gold.build(build_silver(spark, folder))
     return summarise_run(g.sales_by_country, g.top_products, batch_date)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gate check's violations and whether it passed."""
     bronze = Bronze.read(spark, folder)
     return gate_report(bronze, Silver.build(bronze))
 
 
 def gate_message(spark: SparkSession, folder: str) -> DataFrame:
+    """The error a failed gate raises, or null, with the number of failed checks."""
     return quality.gate_message(quality_gate(spark, folder))
 
 
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sale rows whose customer is missing from the raw customers."""
     b = Bronze.read(spark, folder)
     return quality.orphan_sales(b.sales, b.customers)

@@ -26,6 +26,7 @@ def _traced(bronze: Bronze) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts and fractions for every column of the bronze tables."""
     b = Bronze.read(spark, folder)
     return audits.column_null_profile(
         {"bronze_customers": b.customers, "bronze_products": b.products, "bronze_sales": b.sales}
@@ -33,6 +34,7 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Id values on several rows of their bronze table, with versions and batches."""
     b = Bronze.read(spark, folder)
     return (
         audits.duplicate_keys(b.customers, "bronze_customers", "customer_id")
@@ -42,44 +44,54 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_email_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer rows with a missing or malformed e-mail, and why."""
     return audits.invalid_email_rows(Bronze.read(spark, folder).customers)
 
 
 def product_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product rows breaking the price range or category list."""
     return audits.product_rule_violations(Bronze.read(spark, folder).products)
 
 
 def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers and clean rows per e-mail domain."""
     return audits.email_domain_counts(Silver.build(Bronze.read(spark, folder)).customers)
 
 
 def country_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw spellings behind each normalised country."""
     return audits.country_spelling_variants(Bronze.read(spark, folder).customers)
 
 
 def merged_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Name-and-category pairs held by several product ids."""
     s = Silver.build(Bronze.read(spark, folder))
     return audits.merged_product_names(s.public().products)
 
 
 def zero_price_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean product rows whose price rounds to zero, with the raw price."""
     b = Bronze.read(spark, folder)
     return audits.zero_price_products(Silver.build(b).public().products, b.products)
 
 
 def vanished_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales that never reach the enriched fact, with the first reason."""
     return audits.vanished_sales(_traced(Bronze.read(spark, folder)))
 
 
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: raw rows reaching, vanishing from and multiplied in the fact."""
     return audits.batch_reconciliation(_traced(Bronze.read(spark, folder)))
 
 
 def sale_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale ids whose enriched rows outnumber their raw rows."""
     return audits.sale_fanout_audit(_traced(Bronze.read(spark, folder)))
 
 
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: undated, late and future sale rows and the worst delay."""
     return audits.late_sales_report(Bronze.read(spark, folder).sales)
 
 

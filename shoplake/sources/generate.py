@@ -34,6 +34,7 @@ def _pick(values: tuple[str, ...], h: Column) -> Column:
 
 
 def generate_customers(spark: SparkSession, n: int = 100, seed: int = 0) -> DataFrame:
+    """Customers 1..n with a generated name, country and e-mail."""
     ids = spark.range(1, n + 1).withColumnRenamed("id", "customer_id")
     k = F.col("customer_id")
     first, last = _pick(FIRST_NAMES, hash32(seed, "first", k)), _pick(LAST_NAMES, hash32(seed, "last", k))
@@ -49,6 +50,7 @@ def generate_customers(spark: SparkSession, n: int = 100, seed: int = 0) -> Data
 def generate_products(
     spark: SparkSession, n: int = 50, categories: tuple[str, ...] = CATEGORIES, seed: int = 0
 ) -> DataFrame:
+    """Products 1..n with a one-word name, a category and a price in [10, 1000]."""
     ids = spark.range(1, n + 1).withColumnRenamed("id", "product_id")
     k = F.col("product_id")
     price = (F.lit(1000) + F.pmod(hash32(seed, "price", k), F.lit(99001))) / F.lit(100)
@@ -68,6 +70,7 @@ def generate_sales(
     as_of: dt.date = dt.date(2025, 12, 31),
     seed: int = 0,
 ) -> DataFrame:
+    """Sales 1..n with uniform keys, quantity 1-5 and a date in the as_of year."""
     ids = spark.range(1, n + 1).withColumnRenamed("id", "sale_id")
     k = F.col("sale_id")
     start = dt.date(as_of.year, 1, 1)

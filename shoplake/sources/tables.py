@@ -25,6 +25,7 @@ _SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of a table's Parquet dataset inside a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -56,6 +56,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its filesystem."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -69,6 +70,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def table_location(root: str, layer: str, name: str) -> str:
+    """Folder holding every version of a published table."""
     return f"{root}/{layer}/{name}"
 
 

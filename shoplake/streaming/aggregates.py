@@ -251,6 +251,7 @@ def streaming_daily_units(
 
 
 def current_daily_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units and records per sale date from the stream's partial sums."""
     partials = spark.read.parquet(f"{root}/daily_units/partials")
     return partials.groupBy("sale_date").agg(
         F.sum("units").cast("long").alias("units"), F.sum("records").cast("long").alias("records")
