@@ -45,18 +45,21 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Id values on two or more rows, with their rows, versions and batches.
 
     A version is a distinct combination of the non-lineage columns other
-    than the key; grouping a struct treats nulls as equal.
+    than the key; grouping a struct treats nulls as equal.  Repeated keys
+    are found first with a light count per key (partially aggregated before
+    the shuffle); only their rows go through the distinct counts, so the
+    bulk of single-row keys is never expanded.
     """
     others = [c for c in df.columns if c != key and c not in LINEAGE_COLUMNS]
-    counted = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*others)).alias("versions"),
-            F.count_distinct("batch_date").alias("batches"),
-        )
-        .where(F.col("rows") >= 2)
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = (
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(key)
+    )
+    rows_of_repeated = join_dimension(keyed, repeated, key, "left_semi")
+    counted = rows_of_repeated.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*others)).alias("versions"),
+        F.count_distinct("batch_date").alias("batches"),
     )
     return counted.select(
         F.lit(table_name).alias("table_name"),
