@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import round_price
-from shoplake.functions.text import EMAIL_PATTERN, fully_matches, trim_spaces, upper_trimmed
+from shoplake.functions.text import EMAIL_PATTERN, fully_matches, upper_trimmed
 from shoplake.operators.expectations import KNOWN_CATEGORIES
 from shoplake.operators.joins import join_dimension
 from shoplake.sources.schemas import LINEAGE_COLUMNS
