@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
+# Wide enough for any price below 10^26; a double that large has no cents.
+MONEY = "decimal(28,2)"
 TOTAL = "decimal(38,2)"
 
 
@@ -20,6 +21,11 @@ def round_price(price: Column) -> Column:
     return F.when(~F.isnan(price), price.try_cast(MONEY))
 
 
+def rounded_price(price: Column) -> Column:
+    """Price rounded to cents as a double; a price too large for cents stays as it is."""
+    return F.coalesce(round_price(price).cast("double"), price)
+
+
 def to_money(c: Column) -> Column:
     """A double that holds a whole number of cents, back as an exact decimal."""
     return c.try_cast(TOTAL)
@@ -28,8 +34,3 @@ def to_money(c: Column) -> Column:
 def amount(quantity: Column, price: Column) -> Column:
     """quantity x price as an exact decimal (null when either is null)."""
     return quantity.cast("decimal(20,0)") * price.cast(MONEY)
-
-
-def total(c: Column) -> Column:
-    """Exact sum of a money column; null when every value is null."""
-    return F.sum(to_money(c))

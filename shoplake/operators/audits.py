@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import round_price
+from shoplake.functions.money import rounded_price
 from shoplake.functions.text import EMAIL_PATTERN, fully_matches, upper_trimmed
 from shoplake.operators.expectations import KNOWN_CATEGORIES
 from shoplake.operators.joins import join_dimension
@@ -155,7 +155,7 @@ def zero_price_products(products_clean: DataFrame, products: DataFrame) -> DataF
     ).select(
         "product_id",
         F.col("price").alias("raw"),
-        round_price(F.col("price")).cast("double").alias("rounded"),
+        rounded_price(F.col("price")).alias("rounded"),
     )
     joined = bad.join(raw, (bad["product_id"] == raw["product_id"]) & (bad["price"] == raw["rounded"]))
     return joined.groupBy(bad["product_id"], "name", "category", "price").agg(

@@ -1,12 +1,7 @@
 """Customer identity resolution: ids linked through shared valid e-mails.
 
-Connected components are found by min-label propagation over the bipartite
-id-email graph, expressed as DataFrame joins and grouped minimums.  Each
-round sends every e-mail the smallest label of its ids and every id the
-smallest label of its e-mails; it stops when no label changes.  The labels
-are checkpointed every round (to the session's shared checkpoint folder) so
-the plan does not grow with the number of rounds and a lost executor only
-recomputes one round.
+Every id is tied to the smallest id with the same e-mail address, and the
+connected components of these ties are the clusters, chains included.
 """
 
 from __future__ import annotations
@@ -15,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import EMAIL_PATTERN, fully_matches
-from shoplake.operators.joins import join_dimension
-
-MAX_ROUNDS = 100
+from shoplake.operators.components import connected_components
 
 
 def link_edges(customers_clean: DataFrame) -> DataFrame:
@@ -29,35 +22,14 @@ def link_edges(customers_clean: DataFrame) -> DataFrame:
     )
 
 
-def connected_ids(edges: DataFrame, ids: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """(customer_id, cluster_id): the smallest id reachable through shared e-mails."""
-    edges = edges.checkpoint()
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        email_labels = (
-            edges.join(labels, "customer_id")
-            .groupBy("email")
-            .agg(F.min("label").alias("email_label"))
-        )
-        offered = (
-            join_dimension(edges, email_labels, "email", unique_keys=False)
-            .groupBy("customer_id")
-            .agg(F.min("email_label").alias("offer"))
-        )
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select(
-                "customer_id",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    first = edges.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    linked = connected_components(edges.join(first, "email"), "customer_id", "first_id")
+    labels = linked.select(F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"))
+    return ids.select("customer_id").distinct().join(labels, "customer_id", "left").select(
+        "customer_id", F.coalesce("cluster_id", "customer_id").alias("cluster_id")
+    )
 
 
 def identity_clusters(customers_clean: DataFrame) -> DataFrame:

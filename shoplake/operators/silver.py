@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import amount, round_price
+from shoplake.functions.money import amount, round_price, rounded_price
 from shoplake.functions.text import lower_trimmed, title_case, trim_spaces, upper_trimmed
 from shoplake.operators.joins import join_dimension
 
@@ -66,10 +66,10 @@ def clean_products_exact(products: DataFrame) -> DataFrame:
         "product_id",
         title_case(trim_spaces("name")).alias("name"),
         title_case(trim_spaces("category")).alias("category"),
-        rounded.cast("double").alias("price"),
+        rounded_price(F.col("price")).alias("price"),
         rounded.alias("price_cents"),
     )
-    return normalised.where(F.col("price_cents").isNotNull()).distinct()
+    return normalised.distinct()
 
 
 def enrich_sales_exact(
@@ -95,14 +95,14 @@ def enrich_sales_exact(
     if "price_cents" not in products_clean.columns:
         products_clean = products_clean.withColumn("price_cents", round_price(F.col("price")))
     products = products_clean.select(
-        "product_id", F.col("name").alias("product_name"), "category", "price_cents"
+        "product_id", F.col("name").alias("product_name"), "category", "price_cents", F.col("price").alias("_price")
     )
     joined = join_dimension(facts, products, "product_id", dim_rows_at_most=products_rows_at_most)
     joined = join_dimension(joined, customers, "customer_id", dim_rows_at_most=customers_rows_at_most)
     line = amount(F.col("quantity"), F.col("price_cents"))
     return joined.select(
         *ENRICHED_COLUMNS[:-1],
-        line.cast("double").alias("total_amount"),
+        F.coalesce(line.cast("double"), F.col("quantity") * F.col("_price")).alias("total_amount"),
         line.alias("amount_cents"),
     )
 

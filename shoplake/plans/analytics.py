@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import analytics, history, identity, modeling
 from shoplake.plans.layers import Silver
@@ -110,8 +111,10 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Units per category forecast for each of the next seven days."""
-    return modeling.category_demand_forecast(_enriched(spark, folder))
+    """Units per category forecast for each of the seven days after the newest batch."""
+    bronze = Bronze.read(spark, folder)
+    newest = bronze.sales.agg(F.max("batch_date")).first()[0] or AS_OF
+    return modeling.category_demand_forecast(Silver.build(bronze).enriched, newest)
 
 
 def sale_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,7 +175,6 @@ def parse_product_files(files: DataFrame) -> DataFrame:
 # -- JSON ---------------------------------------------------------------------
 
 _COLUMN_OBJECT_START = r'^\s*\{\s*"(?:[^"\\]|\\.)*+"\s*:\s*\{'
-_SECOND_TOP_LEVEL = r"\}\s*\n\s*\{"
 # A sale record typed strictly: an id or quantity that is not a JSON integer
 # within 64 bits (a quoted number, 2.0, true, an overflow) or a record that
 # is not a JSON object fills the corrupt-record column instead.
@@ -183,7 +182,22 @@ _SALE_RECORD = (
     "sale_id bigint, customer_id bigint, product_id bigint, quantity bigint, "
     "sale_date variant, _corrupt_record string"
 )
-_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON = {"allowSingleQuotes": "false"}
+_STRICT = {**_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Stands for a record with a value of the wrong type; not an object, so it is rejected.
+_MISTYPED = '"mistyped"'
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether a text is a single JSON value with nothing after it.
+
+    Spark's parser stops after the first value.  Text after it would have to
+    go on an array in one wrapping and an object in the other, which only a
+    comma can, and a comma adds an element.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _JSON)
+    named = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "map<string, variant>", _JSON)
+    return F.coalesce((F.size(listed) == 1) & named.isNotNull(), F.lit(False))
 
 
 def sale_records(files: DataFrame) -> DataFrame:
@@ -193,10 +207,8 @@ def sale_records(files: DataFrame) -> DataFrame:
     key of a column-oriented body) and ``record_json``.
     """
     body = F.col("body")
-    columns_map = F.from_json(body, "map<string, map<string, variant>>")
-    column_oriented = (
-        body.rlike(_COLUMN_OBJECT_START) & columns_map.isNotNull() & ~body.rlike(_SECOND_TOP_LEVEL)
-    )
+    columns_map = F.from_json(body, "map<string, map<string, variant>>", _JSON)
+    column_oriented = body.rlike(_COLUMN_OBJECT_START) & columns_map.isNotNull() & _is_one_value(body)
     staged = files.withColumns(
         {"_columns": F.when(column_oriented, columns_map), "_column_oriented": column_oriented}
     )
@@ -210,8 +222,11 @@ def sale_records(files: DataFrame) -> DataFrame:
         staged.where("_column_oriented")
         .select("file_path", "batch_date", F.explode("_columns").alias("_column", "_inner"))
         .select("file_path", "batch_date", "_column", F.explode("_inner").alias("raw_record", "_value"))
-        .where(F.col("_column").isin(list(SALE_COLUMNS)))
     )
+    kinds = {c: F.coalesce(F.schema_of_variant(c), F.lit("VOID")) for c in SALE_COLUMNS}
+    typed = F.lit(True)
+    for c in SALE_COLUMNS:
+        typed &= kinds[c].isin("VOID", "BIGINT", *(["STRING"] if c == "sale_date" else []))
     by_key = (
         cells.groupBy("file_path", "batch_date", "raw_record")
         .agg(
@@ -225,7 +240,7 @@ def sale_records(files: DataFrame) -> DataFrame:
             "batch_date",
             F.lit(None).cast("int").alias("record_no"),
             "raw_record",
-            F.to_json(F.struct(*SALE_COLUMNS)).alias("record_json"),
+            F.when(typed, F.to_json(F.struct(*SALE_COLUMNS))).otherwise(_MISTYPED).alias("record_json"),
         )
     )
 
@@ -237,7 +252,7 @@ def sale_records(files: DataFrame) -> DataFrame:
     by_line = (
         staged.where(~F.col("_column_oriented"))
         .select("file_path", "batch_date", F.posexplode(lines).alias("record_no", "raw_record"))
-        .withColumn("record_json", F.col("raw_record"))
+        .withColumn("record_json", F.when(_is_one_value(F.col("raw_record")), F.col("raw_record")).otherwise(_MISTYPED))
     )
     return by_key.unionByName(by_line)
 
@@ -252,7 +267,7 @@ def parse_sale_files(files: DataFrame) -> DataFrame:
     from_millis = epoch_millis_to_date(F.try_variant_get(date_cell, "$", "bigint"))
     from_text = iso_text_to_date(F.try_variant_get(date_cell, "$", "string"))
     sale_date = F.when(kind == "BIGINT", from_millis).when(kind == "STRING", from_text)
-    date_ok = date_cell.isNull() | (kind == "VOID") | sale_date.isNotNull()
+    date_ok = date_cell.isNull() | kind.isin("VOID", "BIGINT") | sale_date.isNotNull()
     ok = F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull() & date_ok
     return records.select(
         "file_path",
