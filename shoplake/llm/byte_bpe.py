@@ -18,6 +18,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -114,8 +115,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {rank: piece for piece, rank in ranks.items()}
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(pieces.__getitem__, ids)) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
+            lists = batch.column(1)
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            # One text's ids at a time become Python numbers, which take many times the memory.
+            texts = [b"".join(map(pieces.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+            decoded = pc.if_else(lists.is_valid(), pa.array(texts, pa.binary()), None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], ["id", "ids", "decoded"])
 
     kind = encoded.schema["id"].dataType.simpleString()
     return encoded.select("id", "ids").mapInArrow(decode_batches, f"id {kind}, ids array<int>, decoded binary")
