@@ -41,7 +41,7 @@ WORD_END = "</w>"
 REMEMBERED = 500_000
 _PLAIN = re.compile("[\x21-\x7e\xa1-\xff]*")
 # Documents of one size that are ranked together; larger classes are split into so many parts.
-RANKED_TOGETHER = 20_000
+RANKED_TOGETHER = 500
 
 
 class WordTokenizer:
