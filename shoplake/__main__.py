@@ -3,6 +3,7 @@
     spark-submit --py-files shoplake.zip shoplake/__main__.py daily \
         --tables /data/retail --root /lake/retail
     python -m shoplake run sales_by_country --tables /data/retail --out /out/sbc
+    python -m shoplake load --landing /landing --root /lake/retail --every "1 minute"
     python -m shoplake list
 
 ``run`` writes the job's result as Parquet to ``--out`` (a new folder) or
@@ -19,9 +20,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, daily, ingest, layers, reports, validation
+from shoplake.plans import analytics, daily, ingest, layers, reports, stored, validation
+from shoplake.sources.schemas import ENTITIES
+from shoplake.streaming import ingest as folders
 
-_MODULES = (layers, validation, reports, ingest, analytics, daily)
+_MODULES = (layers, validation, reports, ingest, analytics, daily, stored)
 
 
 def jobs() -> dict:
@@ -49,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     run_one.add_argument("job")
     run_one.add_argument("--tables", required=True)
     run_one.add_argument("--out")
+    load = sub.add_parser("load", help="load the files of a landing folder into bronze, each once")
+    load.add_argument("--landing", required=True)
+    load.add_argument("--root", required=True)
+    load.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -68,6 +75,16 @@ def main(argv: list[str] | None = None) -> int:
         result.summary.show(truncate=False)
         return 0
 
+    if args.command == "load":
+        if args.every:
+            for entity in ENTITIES:
+                folders.start_ingest(spark, args.landing, entity, args.root, every=args.every)
+            spark.streams.awaitAnyTermination()
+        else:
+            folders.ingest_until_caught_up(spark, args.landing, args.root)
+            folders.load_report(spark, args.root).orderBy("entity", "batch_date").show(1000, truncate=False)
+        return 0
+
     available = jobs()
     if args.job not in available:
         parser.error(f"unknown job {args.job}; see `python -m shoplake list`")

@@ -34,3 +34,8 @@ def to_money(c: Column) -> Column:
 def amount(quantity: Column, price: Column) -> Column:
     """quantity x price as an exact decimal (null when either is null)."""
     return quantity.cast("decimal(20,0)") * price.cast(MONEY)
+
+
+def line_total(quantity: Column, cents: Column, price: Column) -> Column:
+    """quantity x price as a double: exact by the price in cents, where it has cents."""
+    return F.coalesce(amount(quantity, cents).cast("double"), quantity * price)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.money import rounded_price
 from shoplake.functions.text import EMAIL_PATTERN, fully_matches, upper_trimmed
 from shoplake.operators.expectations import KNOWN_CATEGORIES
-from shoplake.operators.joins import join_dimension
+from shoplake.operators.joins import VALUE_BYTES, join_dimension
 from shoplake.sources.schemas import LINEAGE_COLUMNS
 
 
@@ -55,7 +55,7 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     repeated = (
         keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(key)
     )
-    rows_of_repeated = join_dimension(keyed, repeated, key, "left_semi")
+    rows_of_repeated = join_dimension(keyed, repeated, key, "left_semi", dim_bytes=VALUE_BYTES * df.count())
     counted = rows_of_repeated.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*others)).alias("versions"),
@@ -169,8 +169,8 @@ def trace_sales(
     products: DataFrame,
     customers_clean: DataFrame,
     products_clean: DataFrame,
-    customers_rows_at_most: int | None = None,
-    products_rows_at_most: int | None = None,
+    customers_bytes: int | None = None,
+    products_bytes: int | None = None,
 ) -> DataFrame:
     """Every raw sale with how many clean customer and product rows it meets.
 
@@ -194,14 +194,15 @@ def trace_sales(
         id_stats(customers, customers_clean, "customer_id", "customer"),
         "customer_id",
         "left",
-        dim_rows_at_most=customers_rows_at_most,
+        dim_bytes=customers_bytes,
     )
     traced = join_dimension(
         traced,
         id_stats(products, products_clean, "product_id", "product"),
         "product_id",
         "left",
-        dim_rows_at_most=products_rows_at_most,
+        dim_bytes=products_bytes,
+        hot_in=sales,
     )
     return traced.select(
         *sales.columns,

@@ -27,7 +27,10 @@ def _cents(enriched: DataFrame) -> DataFrame:
 
 
 def sales_by_country(
-    enriched: DataFrame, customers_clean: DataFrame, customers_rows_at_most: int | None = None
+    enriched: DataFrame,
+    customers_clean: DataFrame,
+    customers_bytes: int | None = None,
+    raw_sales: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue, distinct sales and distinct buying customers per country.
 
@@ -38,7 +41,7 @@ def sales_by_country(
     countries = customers_clean.groupBy("customer_id", "country").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    joined = join_dimension(rows, countries, "customer_id", dim_rows_at_most=customers_rows_at_most)
+    joined = join_dimension(rows, countries, "customer_id", dim_bytes=customers_bytes, hot_in=raw_sales)
     return joined.groupBy("country").agg(
         F.sum(F.col("amount_cents") * F.col("copies")).cast("double").alias("total_sales"),
         F.count_distinct("sale_id").alias("number_of_sales"),
@@ -47,7 +50,7 @@ def sales_by_country(
 
 
 def top_products(
-    enriched: DataFrame, products_clean: DataFrame, products_rows_at_most: int | None = None
+    enriched: DataFrame, products_clean: DataFrame, products_bytes: int | None = None
 ) -> DataFrame:
     """Units and revenue per (name, category), highest revenue first.
 
@@ -63,7 +66,7 @@ def top_products(
     )
     names = products_clean.select("product_id", "name", "category")
     joined = join_dimension(
-        per_product, names, "product_id", unique_keys=True, dim_rows_at_most=products_rows_at_most
+        per_product, names, "product_id", unique_keys=True, dim_bytes=products_bytes
     )
     return (
         joined.groupBy("name", "category")
@@ -76,7 +79,7 @@ def top_products(
 
 
 def client_activity(
-    enriched: DataFrame, customers_clean: DataFrame, customers_rows_at_most: int | None = None
+    enriched: DataFrame, customers_clean: DataFrame, customers_bytes: int | None = None
 ) -> DataFrame:
     """Purchases (not distinct), spend and latest purchase per customer row."""
     per_customer = (
@@ -90,7 +93,7 @@ def client_activity(
     )
     rows = customers_clean.select("customer_id", "name", "country")
     joined = join_dimension(
-        per_customer, rows, "customer_id", unique_keys=True, dim_rows_at_most=customers_rows_at_most
+        per_customer, rows, "customer_id", unique_keys=True, dim_bytes=customers_bytes
     )
     return joined.groupBy("customer_id", "name", "country").agg(
         F.sum("purchases").alias("number_of_purchases"),

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.money import line_total
+from shoplake.operators.joins import join_dimension
+from shoplake.operators.silver import ENRICHED_COLUMNS, customer_records, product_records
+
 
 def current_state(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """One row per id: the newest record's attributes, its batch and the number
@@ -171,3 +175,41 @@ def price_change_history(products: DataFrame) -> DataFrame:
         F.lit(100.0) * (F.col("new_price") - F.col("old_price")) / F.col("old_price"),
     )
     return changes.select("product_id", "batch_date", "old_price", "new_price", pct.alias("change_pct"))
+
+
+def valid_periods(records: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """(key, attrs, valid_from, valid_to): which record of an id counts on which day.
+
+    ``records`` have ``batch_date`` and ``source_file``.  Of one id and batch,
+    the greatest record by (source_file, attrs) counts, until the id's next
+    batch.  An id's first record has no ``valid_from``: it counts for all
+    earlier days too.
+    """
+    per_batch = records.groupBy(key, "batch_date").agg(F.max(F.struct("source_file", *attrs)).alias("_r"))
+    by_date = Window.partitionBy(key).orderBy("batch_date")
+    return per_batch.select(
+        key,
+        *[F.col(f"_r.{a}").alias(a) for a in attrs],
+        F.when(F.row_number().over(by_date) > 1, F.col("batch_date")).alias("valid_from"),
+        F.lead("batch_date").over(by_date).alias("valid_to"),
+    )
+
+
+def enrich_sales_point_in_time(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, customers_bytes: int | None = None, products_bytes: int | None = None
+) -> DataFrame:
+    """Each sale once, with the customer's attributes and the price of its day.
+
+    All three tables are raw.  A sale without a date counts on its batch date;
+    sales whose customer or product has no clean record are left out.  The
+    ``*_bytes`` bounds are the sizes of the raw dimensions.
+    """
+    buyers = valid_periods(customer_records(customers, "batch_date", "source_file"), "customer_id", ["name", "country", "email"])
+    items = valid_periods(product_records(products, "batch_date", "source_file"), "product_id", ["name", "category", "price", "price_cents"])
+    on_day = F.coalesce(F.col("_day") >= F.col("valid_from"), F.lit(True)) & F.coalesce(F.col("_day") < F.col("valid_to"), F.lit(True))
+    rows = sales_latest_version(sales).withColumn("_day", F.coalesce("sale_date", "batch_date"))
+    rows = join_dimension(rows, items.withColumnRenamed("name", "product_name"), "product_id", dim_bytes=products_bytes, hot_in=sales)
+    rows = rows.where(on_day).drop("valid_from", "valid_to")
+    rows = join_dimension(rows, buyers.withColumnRenamed("name", "customer_name"), "customer_id", dim_bytes=customers_bytes, hot_in=sales)
+    total = line_total(F.col("quantity"), F.col("price_cents"), F.col("price"))
+    return rows.where(on_day).select(*ENRICHED_COLUMNS[:-1], total.alias("total_amount"))

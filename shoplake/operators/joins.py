@@ -1,7 +1,7 @@
 """Joining a large fact table to a dimension.
 
-The dimension is broadcast only when a bounded count proves it small; beyond
-that bound the join is a shuffle join.  Join keys that carry a large share of
+The dimension is broadcast only when a proven bound of its bytes is small;
+beyond that bound the join is a shuffle join.  Join keys that carry a large share of
 the fact rows (a guest account can hold a third of all sales) are salted: the
 fact rows of such a key are spread over ``buckets`` sub-keys by a hash of
 their own columns, and the few dimension rows of the key are copied to every
@@ -12,17 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# A dimension up to this many rows is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A dimension up to this many bytes is broadcast to every executor.
+BROADCAST_BYTES = 256 << 20
+# What a value takes in memory beside its text.
+VALUE_BYTES = 16
 # A key is hot when it carries at least this share of the fact rows.
 HOT_KEY_SHARE = 0.01
 SALT_BUCKETS = 64
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; counts no further than rows + 1."""
-    return df.limit(rows + 1).count() <= rows
+def size_in_memory(df: DataFrame) -> int:
+    """Bytes that the rows of a table take, long texts included.
+
+    One pass over a stored table; tables derived from it by filters, renaming
+    and grouping are no larger.
+    """
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    row = sum(texts, F.lit(VALUE_BYTES * len(df.columns)).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
@@ -42,28 +51,24 @@ def join_dimension(
     key: str,
     how: str = "inner",
     *,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
-    buckets: int = SALT_BUCKETS,
+    dim_bytes: int | None = None,
+    hot_in: DataFrame | None = None,
     unique_keys: bool = False,
-    dim_rows_at_most: int | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``key`` with a size-checked strategy.
 
-    ``unique_keys`` says the fact side has one row per key (for example after
-    an aggregation by ``key``), so no key can be hot and no salting is needed.
-    ``dim_rows_at_most`` is a proven upper bound on the dimension's rows
-    (such as the row count of the raw table it was cleaned from); without
-    one, the dimension is counted up to the broadcast limit.
+    ``dim_bytes`` is a proven upper bound of the dimension's size (such as
+    ``size_in_memory`` of the raw table it was cleaned from); without one, it
+    is never broadcast by force.  ``hot_in`` is the stored table that the
+    fact's keys come from: hot keys are looked up there, so that a computed
+    fact isn't computed twice.  ``unique_keys`` says the fact side has one row
+    per key (for example after an aggregation by ``key``), so no key can be hot.
     """
-    if dim_rows_at_most is not None and dim_rows_at_most <= broadcast_rows:
-        small = True
-    else:
-        small = has_at_most(dim, broadcast_rows)
-    if small:
+    if dim_bytes is not None and dim_bytes <= broadcast_bytes:
         return fact.join(F.broadcast(dim), key, how)
-    if unique_keys:
-        return fact.join(dim, key, how)
-    hot = hot_keys(fact, key)
+    hot = [] if unique_keys else hot_keys(fact if hot_in is None else hot_in, key)
     if not hot:
         return fact.join(dim, key, how)
     salt = "_salt"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import join_dimension
+from shoplake.operators.joins import join_dimension, size_in_memory
 
 CHECK_ORDER = ("customers_null_check", "products_price_check", "sales_orphan_check")
 MESSAGE_PREFIX = "Data quality checks failed: "
@@ -44,12 +44,12 @@ def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``left_anti`` keeps null keys (they match nothing), exactly the rows an
     outer join with an ``IS NULL`` test would keep.  The customer side is
-    reduced to its distinct ids first; its raw row count bounds its size, and
+    reduced to its distinct ids first; the raw ids bound its size, and
     beyond the broadcast limit the hot customer ids of the sales are salted.
     """
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    bound = customers.count()
-    return join_dimension(sales, ids, "customer_id", "left_anti", dim_rows_at_most=bound).select(
+    bound = size_in_memory(customers.select("customer_id"))
+    return join_dimension(sales, ids, "customer_id", "left_anti", dim_bytes=bound).select(
         *sales.columns
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import amount, round_price, rounded_price
+from shoplake.functions.money import amount, line_total, round_price, rounded_price
 from shoplake.functions.text import lower_trimmed, title_case, trim_spaces, upper_trimmed
 from shoplake.operators.joins import join_dimension
 
@@ -28,22 +28,27 @@ ENRICHED_COLUMNS = (
 )
 
 
-def clean_customers(customers: DataFrame) -> DataFrame:
-    """Keyed customers with an e-mail, text normalised, whole-row duplicates removed.
+def customer_records(customers: DataFrame, *more: str) -> DataFrame:
+    """Keyed customers with an e-mail, text normalised; ``more`` columns come along as they are.
 
     The rows are hash-partitioned by ``customer_id`` first: the text
     normalisation then runs on every task whatever the input's layout, the
-    de-duplication needs no second exchange (its grouping contains the key),
+    later grouping by it needs no second exchange,
     and the result comes out partitioned by the key the sales join uses.
     """
     keyed = customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-    normalised = keyed.repartition("customer_id").select(
+    return keyed.repartition("customer_id").select(
         "customer_id",
         title_case(trim_spaces("name")).alias("name"),
         upper_trimmed("country").alias("country"),
         lower_trimmed("email").alias("email"),
+        *more,
     )
-    return normalised.distinct()
+
+
+def clean_customers(customers: DataFrame) -> DataFrame:
+    """Keyed customers with an e-mail, text normalised, whole-row duplicates removed."""
+    return customer_records(customers).distinct()
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -57,34 +62,38 @@ def clean_products(products: DataFrame) -> DataFrame:
     return clean_products_exact(products).drop("price_cents")
 
 
-def clean_products_exact(products: DataFrame) -> DataFrame:
-    """``clean_products`` plus the exact cents of the price as ``price_cents``."""
-    rounded = round_price(F.col("price"))
-    normalised = products.where(
+def product_records(products: DataFrame, *more: str) -> DataFrame:
+    """Keyed products with a positive price, text normalised, with ``price_cents``; ``more`` columns come along as they are."""
+    return products.where(
         F.col("product_id").isNotNull() & (F.col("price") > 0) & ~F.isnan("price")
     ).select(
         "product_id",
         title_case(trim_spaces("name")).alias("name"),
         title_case(trim_spaces("category")).alias("category"),
         rounded_price(F.col("price")).alias("price"),
-        rounded.alias("price_cents"),
+        round_price(F.col("price")).alias("price_cents"),
+        *more,
     )
-    return normalised.distinct()
+
+
+def clean_products_exact(products: DataFrame) -> DataFrame:
+    """``clean_products`` plus the exact cents of the price as ``price_cents``."""
+    return product_records(products).distinct()
 
 
 def enrich_sales_exact(
     sales: DataFrame,
     customers_clean: DataFrame,
     products_clean: DataFrame,
-    customers_rows_at_most: int | None = None,
-    products_rows_at_most: int | None = None,
+    customers_bytes: int | None = None,
+    products_bytes: int | None = None,
 ) -> DataFrame:
     """The enriched fact plus the exact decimal line amount ``amount_cents``.
 
     ``products_clean`` may carry ``price_cents``; it is derived from ``price``
-    when absent.  The ``*_rows_at_most`` bounds (the raw row counts the
-    dimensions were cleaned from) let the joins choose a broadcast without
-    counting the clean tables.
+    when absent.  The ``*_bytes`` bounds (the sizes of the raw
+    tables the dimensions were cleaned from) let the joins choose a broadcast
+    without computing the clean tables.
     """
     facts = sales.where(F.col("sale_id").isNotNull()).select(
         "sale_id", "sale_date", "customer_id", "product_id", "quantity"
@@ -97,13 +106,12 @@ def enrich_sales_exact(
     products = products_clean.select(
         "product_id", F.col("name").alias("product_name"), "category", "price_cents", F.col("price").alias("_price")
     )
-    joined = join_dimension(facts, products, "product_id", dim_rows_at_most=products_rows_at_most)
-    joined = join_dimension(joined, customers, "customer_id", dim_rows_at_most=customers_rows_at_most)
-    line = amount(F.col("quantity"), F.col("price_cents"))
+    joined = join_dimension(facts, products, "product_id", dim_bytes=products_bytes, hot_in=sales)
+    joined = join_dimension(joined, customers, "customer_id", dim_bytes=customers_bytes, hot_in=sales)
     return joined.select(
         *ENRICHED_COLUMNS[:-1],
-        F.coalesce(line.cast("double"), F.col("quantity") * F.col("_price")).alias("total_amount"),
-        line.alias("amount_cents"),
+        line_total(F.col("quantity"), F.col("price_cents"), F.col("_price")).alias("total_amount"),
+        amount(F.col("quantity"), F.col("price_cents")).alias("amount_cents"),
     )
 
 

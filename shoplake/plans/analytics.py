@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import analytics, history, identity, modeling
+from shoplake.operators.joins import size_in_memory
 from shoplake.plans.layers import Silver
 from shoplake.sources.tables import Bronze
 
 AS_OF = dt.date(2025, 12, 31)
+CUTOFF = dt.date(2025, 11, 28)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +44,12 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_history(Bronze.read(spark, folder).customers)
 
 
+def enrich_sales_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale once, with the customer attributes and the price valid on its date."""
+    b = Bronze.read(spark, folder)
+    return history.enrich_sales_point_in_time(b.sales, b.customers, b.products, size_in_memory(b.customers), size_in_memory(b.products))
+
+
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a product id's batch price, with old and new price."""
     return history.price_change_history(Bronze.read(spark, folder).products)
@@ -91,7 +99,7 @@ def approx_buyers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-estimated distinct buyers and exact revenue per country."""
     s = Silver.build(Bronze.read(spark, folder))
     return analytics.approx_buyers_by_country(
-        s.enriched, s.customers, customers_rows_at_most=s.customers_rows_at_most
+        s.enriched, s.customers, customers_bytes=s.customers_bytes
     )
 
 
@@ -119,4 +127,12 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each enriched line is for its customer and product."""
-    return modeling.sale_anomaly_scores(Silver.build(Bronze.read(spark, folder)).public().enriched)
+    s = Silver.build(Bronze.read(spark, folder)).public()
+    return modeling.sale_anomaly_scores(
+        s.enriched, customers_bytes=s.customers_bytes, products_bytes=s.products_bytes, raw_sales=s.raw_sales
+    )
+
+
+def repurchase_predictions(spark: SparkSession, folder: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Who is likely to buy again within 30 days after the cutoff, and who did."""
+    return modeling.repurchase_predictions(_enriched(spark, folder), cutoff)

@@ -1,6 +1,6 @@
 """History and analytic results written as plain SQL (DuckDB dialect), for cross-checks."""
 
-from shoplake.plans.layers_sql import SILVER_CTES
+from shoplake.plans.layers_sql import SILVER_CTES, title_sql
 
 
 def _current(table: str, key: str, attrs: list[str]) -> str:
@@ -191,3 +191,36 @@ SELECT [item] AS items, 1 AS size, CAST(support AS BIGINT) AS support FROM singl
 UNION ALL SELECT [a, b], 2, CAST(support AS BIGINT) FROM pairs
 UNION ALL SELECT [a, b, c], 3, CAST(support AS BIGINT) FROM triples
 """
+
+# Every sale's candidate records, the best of its day first: the latest not after it, else the earliest.
+_OF_THE_DAY = "(r.batch_date <= day) DESC, abs(r.batch_date - day), r.source_file DESC"
+ENRICH_SALES_POINT_IN_TIME_SQL = f"""
+WITH sales AS (
+    SELECT *, coalesce(sale_date, batch_date) AS day FROM bronze_sales WHERE sale_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY batch_date DESC, source_file DESC, customer_id DESC NULLS LAST,
+        product_id DESC NULLS LAST, quantity DESC NULLS LAST, sale_date DESC NULLS LAST) = 1
+),
+buyers AS (
+    SELECT customer_id, {title_sql("trim(name, ' ')")} AS name, upper(trim(country, ' ')) AS country,
+           lower(trim(email, ' ')) AS email, batch_date, source_file
+    FROM bronze_customers WHERE customer_id IS NOT NULL AND email IS NOT NULL
+),
+items AS (
+    SELECT product_id, {title_sql("trim(name, ' ')")} AS name, {title_sql("trim(category, ' ')")} AS category,
+           CAST(round(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS price, batch_date, source_file
+    FROM bronze_products WHERE product_id IS NOT NULL AND price > 0 AND NOT isnan(price)
+),
+buyer AS (
+    SELECT sale_id, r.name AS customer_name, r.country FROM sales JOIN buyers r USING (customer_id)
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY {_OF_THE_DAY}, r.name DESC NULLS LAST,
+        r.country DESC NULLS LAST, r.email DESC) = 1
+),
+item AS (
+    SELECT sale_id, r.name AS product_name, r.category, r.price FROM sales JOIN items r USING (product_id)
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY {_OF_THE_DAY}, r.name DESC NULLS LAST,
+        r.category DESC NULLS LAST, r.price DESC) = 1
+)
+SELECT sale_id, sale_date, customer_id, customer_name, country, product_id, product_name, category, quantity,
+       quantity * price AS total_amount
+FROM sales JOIN buyer USING (sale_id) JOIN item USING (sale_id)
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import gold, quality, silver
+from shoplake.operators.joins import size_in_memory
+from shoplake.sources.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from shoplake.sources.tables import Bronze
 from shoplake.sources.warehouse import replace_table, workspace
 
@@ -23,21 +25,22 @@ class Silver:
     customers: DataFrame
     products: DataFrame
     enriched: DataFrame
-    customers_rows_at_most: int | None = None
-    products_rows_at_most: int | None = None
+    customers_bytes: int | None = None
+    products_bytes: int | None = None
+    raw_sales: DataFrame | None = None
 
     @classmethod
     def build(cls, bronze: Bronze) -> "Silver":
-        """Lazy silver tables.  The raw dimension row counts (answered from
-        Parquet metadata) bound the clean dimensions' sizes for the joins."""
-        customers_bound = bronze.customers.count()
-        products_bound = bronze.products.count()
+        """Lazy silver tables.  The sizes of the raw dimensions bound those of
+        the clean ones for the joins."""
+        customers_bound = size_in_memory(bronze.customers.select(*CUSTOMER_COLUMNS))
+        products_bound = size_in_memory(bronze.products.select(*PRODUCT_COLUMNS))
         customers = silver.clean_customers(bronze.customers)
         products = silver.clean_products_exact(bronze.products)
         enriched = silver.enrich_sales_exact(
             bronze.sales, customers, products, customers_bound, products_bound
         )
-        return cls(customers, products, enriched, customers_bound, products_bound)
+        return cls(customers, products, enriched, customers_bound, products_bound, bronze.sales)
 
     def public(self) -> "Silver":
         """The tables with their published columns only."""
@@ -45,8 +48,9 @@ class Silver:
             customers=self.customers,
             products=self.products.drop("price_cents"),
             enriched=self.enriched.drop("amount_cents"),
-            customers_rows_at_most=self.customers_rows_at_most,
-            products_rows_at_most=self.products_rows_at_most,
+            customers_bytes=self.customers_bytes,
+            products_bytes=self.products_bytes,
+            raw_sales=self.raw_sales,
         )
 
 
@@ -59,9 +63,9 @@ class Gold:
     @classmethod
     def build(cls, s: Silver) -> "Gold":
         return cls(
-            sales_by_country=gold.sales_by_country(s.enriched, s.customers, s.customers_rows_at_most),
-            top_products=gold.top_products(s.enriched, s.products, s.products_rows_at_most),
-            client_activity=gold.client_activity(s.enriched, s.customers, s.customers_rows_at_most),
+            sales_by_country=gold.sales_by_country(s.enriched, s.customers, s.customers_bytes, s.raw_sales),
+            top_products=gold.top_products(s.enriched, s.products, s.products_bytes),
+            client_activity=gold.client_activity(s.enriched, s.customers, s.customers_bytes),
         )
 
 

@@ -20,8 +20,8 @@ def _traced(bronze: Bronze) -> DataFrame:
         bronze.products,
         s.customers,
         s.products,
-        s.customers_rows_at_most,
-        s.products_rows_at_most,
+        s.customers_bytes,
+        s.products_bytes,
     )
 
 

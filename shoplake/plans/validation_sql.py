@@ -83,3 +83,17 @@ SELECT CAST(count(*) AS BIGINT) AS total_validations,
        coalesce(list_sort(list(suite) FILTER (WHERE NOT ok)), []::VARCHAR[]) AS failed_suites
 FROM suites
 """
+
+VALIDATION_HISTORY_READ_SQL = """
+WITH numbered AS (
+    SELECT run_id, row_number() OVER (ORDER BY min(validated_at), run_id) AS round_no
+    FROM validation_results GROUP BY run_id
+),
+failed AS (
+    SELECT DISTINCT run_id, suite FROM validation_results WHERE success IS DISTINCT FROM true
+)
+SELECT DISTINCT round_no, r.run_id, validated_at, r.suite, rule, column_name, row_count, unexpected_count, success,
+       f.run_id IS NULL AS suite_success
+FROM validation_results r JOIN numbered USING (run_id)
+LEFT JOIN failed f ON f.run_id = r.run_id AND f.suite = r.suite
+"""

@@ -17,6 +17,8 @@ from shoplake.sources.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from shoplake.sources.warehouse import list_children
 
 _DATE_FOLDER = "batch_date="
+# About how many records of a batch date one task writes.
+RECORDS_PER_FILE = 1_000_000
 
 
 def landed_dates(df: DataFrame, folder: str) -> list[str]:
@@ -33,6 +35,12 @@ def _new_batches(df: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
+def _spread(rows: DataFrame, counts: list) -> DataFrame:
+    """``rows`` with every batch date dealt over as many tasks as its records need."""
+    files = 1 + max(r["records"] for r in counts) // RECORDS_PER_FILE
+    return rows.repartition("batch_date", F.pmod(F.xxhash64(*rows.columns), F.lit(files)))
+
+
 def _written(rows: DataFrame) -> DataFrame:
     return rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("records"))
 
@@ -51,7 +59,7 @@ def write_csv_batches(df: DataFrame, root: str, entity: str) -> DataFrame:
     counts = _written(rows).collect()
     if counts:
         (
-            rows.repartition("batch_date")
+            _spread(rows, counts)
             .write.mode("append")
             .partitionBy("batch_date")
             .option("header", True)
@@ -89,7 +97,7 @@ def write_sales_batches(df: DataFrame, root: str) -> DataFrame:
     )
     counts = _written(rows).collect()
     if counts:
-        rows.repartition("batch_date").write.mode("append").partitionBy("batch_date").json(folder)
+        _spread(rows, counts).write.mode("append").partitionBy("batch_date").json(folder)
     spark = df.sparkSession
     return spark.createDataFrame(
         [(r["batch_date"], r["records"]) for r in counts], "batch_date date, records bigint"

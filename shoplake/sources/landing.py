@@ -244,24 +244,23 @@ def sale_records(files: DataFrame) -> DataFrame:
         )
     )
 
-    # JSON lines: every non-empty line (without its line end) is a record.
+    return by_key.unionByName(line_records(staged.where(~F.col("_column_oriented"))))
+
+
+def line_records(files: DataFrame) -> DataFrame:
+    """``sale_records`` of bodies in JSON lines: every non-empty line, without its line end, is a record."""
     lines = F.filter(
-        F.transform(F.split(body, r"\n"), lambda line: F.regexp_replace(line, r"\r\z", "")),
+        F.transform(F.split("body", r"\n"), lambda line: F.regexp_replace(line, r"\r\z", "")),
         lambda line: line != "",
     )
-    by_line = (
-        staged.where(~F.col("_column_oriented"))
-        .select("file_path", "batch_date", F.posexplode(lines).alias("record_no", "raw_record"))
-        .withColumn("record_json", F.when(_is_one_value(F.col("raw_record")), F.col("raw_record")).otherwise(_MISTYPED))
+    return files.select("file_path", "batch_date", F.posexplode(lines).alias("record_no", "raw_record")).withColumn(
+        "record_json", F.when(_is_one_value(F.col("raw_record")), F.col("raw_record")).otherwise(_MISTYPED)
     )
-    return by_key.unionByName(by_line)
 
 
-def parse_sale_files(files: DataFrame) -> DataFrame:
-    """Sale records of routed files, with ``loaded`` telling good from reject."""
-    records = sale_records(files).withColumn(
-        "_r", F.from_json("record_json", _SALE_RECORD, _STRICT)
-    )
+def typed_sales(records: DataFrame) -> DataFrame:
+    """Sale records as typed columns, with ``loaded`` telling good from reject."""
+    records = records.withColumn("_r", F.from_json("record_json", _SALE_RECORD, _STRICT))
     date_cell = F.col("_r.sale_date")
     kind = F.schema_of_variant(date_cell)
     from_millis = epoch_millis_to_date(F.try_variant_get(date_cell, "$", "bigint"))
@@ -280,6 +279,11 @@ def parse_sale_files(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_sale_files(files: DataFrame) -> DataFrame:
+    """Sale records of routed files, with ``loaded`` telling good from reject."""
+    return typed_sales(sale_records(files))
+
+
 PARSERS = {
     "customers": (parse_customer_files, CUSTOMER_COLUMNS),
     "products": (parse_product_files, PRODUCT_COLUMNS),

@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents where it is missing."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it is missing)."""
     fs, hpath = _fs(spark, path)
@@ -116,3 +122,28 @@ def register_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("
                 spark.read.parquet(path).createOrReplaceTempView(view)
                 views.append(view)
     return views
+
+
+class StoredVersions:
+    """The versions of one published table that this object stored, oldest first.
+
+    Only these can be removed again: whatever else lies in the table's folder
+    belongs to others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layer: str, name: str):
+        self.spark, self.root, self.layer, self.name = spark, root, layer, name
+        self.paths: list[str] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Publish ``df`` as the newest version and read it back."""
+        published = replace_table(df, self.root, self.layer, self.name)
+        self.paths.append(current_version(self.spark, self.root, self.layer, self.name))
+        return published
+
+    def keep_newest(self, keep: int) -> None:
+        """Remove the files of all but the ``keep`` newest versions; the newest one always stays."""
+        while len(self.paths) > max(keep, 1):
+            fs, hpath = _fs(self.spark, self.paths[0])
+            fs.delete(hpath, True)
+            del self.paths[0]

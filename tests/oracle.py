@@ -15,6 +15,7 @@ TABLES = (
     "bronze_sales",
     "landed_files",
     "rule_suites",
+    "validation_results",
 )
 
 

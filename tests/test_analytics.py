@@ -110,7 +110,7 @@ def test_top_k_rank_brute_force(spark):
 def test_salted_join_equals_plain_join(spark):
     fact = spark.createDataFrame([(i, 7 if i % 3 else i) for i in range(300)], "id long, key long")
     dim = spark.createDataFrame([(7, "hot"), (7, "hot2"), (3, "x"), (6, "y")], "key long, label string")
-    salted = join_dimension(fact, dim, "key", broadcast_rows=0, buckets=8)
+    salted = join_dimension(fact, dim, "key", broadcast_bytes=0, buckets=8)
     plain = fact.join(dim, "key")
     assert sorted(map(tuple, salted.select("id", "key", "label").collect())) == sorted(
         map(tuple, plain.select("id", "key", "label").collect())

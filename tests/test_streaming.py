@@ -15,27 +15,56 @@ from shoplake.sources.tables import Bronze, read_table
 from shoplake.streaming import aggregates, ingest
 
 
-def _write_wave(df, path):
-    df.coalesce(1).write.mode("append").parquet(path)
+def _land(rows, root):
+    """Write landed files as real ones; late files keep their old times."""
+    for row in rows:
+        path = os.path.join(root, row.file_path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as file:
+            file.write(row.body)
+        os.utime(path, (row.arrived_at.timestamp(),) * 2)
 
 
 def test_ingest_restarts_neither_repeat_nor_lose_files(spark, sf001, scratch_dir):
-    landed = read_table(spark, sf001, "landed_files").orderBy("arrived_at", "file_path")
-    rows = landed.collect()
-    waves = [rows[: len(rows) // 3], rows[len(rows) // 3 : 2 * len(rows) // 3], rows[2 * len(rows) // 3 :]]
-    source, root = f"{scratch_dir}/landed", f"{scratch_dir}/lake"
-    checkpoint = f"{root}/_checkpoints/sales"
-    for wave in waves:
-        _write_wave(spark.createDataFrame(wave, schemas.LANDED_FILES), source)
-        query = ingest.start_ingest(spark, source, "sales", root, checkpoint)
-        query.awaitTermination()
-    # A restart with nothing new adds nothing.
-    ingest.start_ingest(spark, source, "sales", root, checkpoint).awaitTermination()
-    got = Counter(tuple(r) for r in ingest.read_bronze(spark, root, "sales").collect())
-    want_df = landing.loaded_rows(landing.parse_entity(landed, "sales"), "sales")
-    assert got == Counter(tuple(r) for r in want_df.collect())
-    rejects = ingest.read_quarantine(spark, root, "sales").count()
-    assert rejects == landing.rejected_records(landing.parse_entity(landed, "sales"), "sales").count()
+    landed = read_table(spark, sf001, "landed_files")
+    rows = landed.orderBy("arrived_at", "file_path").collect()
+    source, root = f"{scratch_dir}/landing", f"{scratch_dir}/lake"
+    # The newest files land first.  A last run with nothing new adds nothing.
+    for wave in (rows[2 * len(rows) // 3 :], rows[: len(rows) // 3], rows[len(rows) // 3 : 2 * len(rows) // 3], []):
+        _land(wave, source)
+        ingest.ingest_until_caught_up(spark, source, root, files_per_trigger=5)
+    for entity in schemas.ENTITIES:
+        parsed = landing.parse_entity(landed, entity)
+        got = Counter(map(str, ingest.read_bronze(spark, root, entity).collect()))
+        assert got == Counter(map(str, landing.loaded_rows(parsed, entity).collect()))
+        got = Counter(map(str, ingest.read_quarantine(spark, root, entity).collect()))
+        assert got == Counter(map(str, landing.rejected_records(parsed, entity).collect()))
+
+
+def test_sales_files_of_any_name_and_shape_load_alike(spark, scratch_dir):
+    # Made-up files: odd names, one object over several lines, lines that only look like one, ends of lines.
+    sale = '{"sale_id":1,"quantity":2}'
+    bodies = {
+        "a b+c%20d.json": f"{sale}\r\n\n{sale}",
+        "deep/er/[x]{y}*.json": '{\n "sale_id": {\n"0": 5, "1": 6}, "quantity": {"1": 7}\n}\n',
+        "é.json": '{"sale_id":{"0":8}}\n' + sale,
+        "torn.json": '{"sale_id"\n' + sale + "\n{",
+        "empty.json": "",
+    }
+    day = dt.datetime(2025, 1, 6)
+    rows = [(f"raw/sales/batch_date=2025-01-06/{name}", day, body) for name, body in bodies.items()]
+    landed = spark.createDataFrame(rows, schemas.LANDED_FILES)
+    _land(landed.collect(), f"{scratch_dir}/landing")
+    ingest.ingest_until_caught_up(spark, f"{scratch_dir}/landing", f"{scratch_dir}/lake")
+    parsed = landing.parse_entity(landed, "sales")
+    for got, want in (
+        (ingest.read_bronze(spark, f"{scratch_dir}/lake", "sales"), landing.loaded_rows(parsed, "sales")),
+        (ingest.read_quarantine(spark, f"{scratch_dir}/lake", "sales"), landing.rejected_records(parsed, "sales")),
+    ):
+        assert Counter(map(str, got.collect())) == Counter(map(str, want.collect()))
+    report = [tuple(r) for r in ingest.load_report(spark, f"{scratch_dir}/lake").collect()]
+    assert report == [("sales", dt.date(2025, 1, 6), 4, 6, 3, 3)]
+    assert spark.table("bronze_sales").count() == 6
 
 
 def _sales_source(spark, bronze_sales, path):
