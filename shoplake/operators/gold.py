@@ -100,3 +100,48 @@ def client_activity(
         F.sum("spent").cast("double").alias("total_spent"),
         F.max("last_date").alias("last_purchase_date"),
     )
+
+
+GROUP_COLUMNS = ("gold_table", "customer_id", "name", "country", "category")
+
+
+def paired_groups(enriched: DataFrame, customers_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Every row of the three gold tables by its group, with its number of paired rows and its revenue.
+
+    A paired row is an enriched row with a clean dimension row.  Columns that
+    a table doesn't group by are null.
+    """
+
+    def sold(clean: DataFrame, key: str, *names: str) -> DataFrame:
+        lines = _cents(enriched).groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_cents").alias("cents"))
+        copies = clean.groupBy(key, *names).agg(F.count(F.lit(1)).alias("copies"))
+        pairs, revenue = F.col("lines") * F.col("copies"), F.col("cents") * F.col("copies")
+        return lines.join(copies, key).select(key, *names, pairs.alias("pairs"), revenue.cast("decimal(38,2)").alias("revenue"))
+
+    def rows(table: str, found: DataFrame, *group: str) -> DataFrame:
+        totals = found.groupBy(*group).agg(F.sum("pairs").alias("pairs"), F.sum("revenue").cast("double").alias("revenue"))
+        missing = {c: F.lit(None).cast("long" if c == "customer_id" else "string") for c in GROUP_COLUMNS[1:] if c not in group}
+        return totals.withColumns({"gold_table": F.lit(table), **missing}).select(*GROUP_COLUMNS, "pairs", "revenue")
+
+    buyers = sold(customers_clean, "customer_id", "name", "country")
+    return (
+        rows("client_activity", buyers, "customer_id", "name", "country")
+        .union(rows("sales_by_country", buyers, "country"))
+        .union(rows("top_products", sold(products_clean, "product_id", "name", "category"), "name", "category"))
+    )
+
+
+def touched_groups(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Groups of ``paired_groups`` that have more paired rows after than before, with both revenues."""
+    both = before.withColumn("new", F.lit(False)).union(after.withColumn("new", F.lit(True)))
+    # A group has one row at most on each side; grouping takes nulls as equal, which a join would not.
+    side = lambda column, new: F.max(F.when(F.col("new") == new, F.col(column)))
+    compared = both.groupBy(*GROUP_COLUMNS).agg(
+        side("revenue", False).alias("revenue_before"),
+        side("revenue", True).alias("revenue_after"),
+        side("pairs", False).alias("_before"),
+        side("pairs", True).alias("_after"),
+    )
+    return compared.where(F.col("_after") > F.coalesce("_before", F.lit(0))).select(
+        *GROUP_COLUMNS, "revenue_before", "revenue_after", F.col("_before").isNull().alias("is_new")
+    )

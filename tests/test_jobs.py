@@ -98,6 +98,33 @@ def test_daily_run_gate(spark, scratch_dir):
         raise AssertionError("a failed gate must stop the run")
 
 
+def test_refresh_lists_the_touched_gold_rows(spark, scratch_dir):
+    # Made-up tables: a new sale for Ann's lamp, and a second row for customer 2, which pairs with earlier sales.
+    day = dt.datetime(2025, 1, 6)
+    customers = [(1, "Ann", "Peru", "a@example.com"), (2, "Bob", None, "b@example.com"), (3, "Cid", "Chad", "c@example.com")]
+    products = [(7, "Lamp", "Home", 2.0), (8, "Ball", None, 5.0)]
+    sales = [(100, 1, 7, 1, day.date()), (101, 2, 8, 1, day.date()), (102, 3, 8, 1, day.date())]
+    landed = [
+        ("raw/sales/batch_date=2025-01-06/a.json", day, '{"sale_id":103,"customer_id":1,"product_id":7,"quantity":2}'),
+        ("raw/customers/batch_date=2025-01-06/a.csv", day, "customer_id,name,country,email\n2,Bob,Chad,b@example.com\n"),
+    ]
+    _write_bronze_folder(spark, bronze(spark, customers, products, sales), f"{scratch_dir}/shop", landed)
+    root = f"{scratch_dir}/lake"
+    got = {tuple(r) for r in daily.refresh_gold(spark, f"{scratch_dir}/shop", root).collect()}
+    assert got == {
+        ("client_activity", 1, "Ann", "PERU", None, 2.0, 6.0, False),
+        ("client_activity", 2, "Bob", None, None, 5.0, 10.0, False),  # the sale has two enriched rows now
+        ("client_activity", 2, "Bob", "CHAD", None, None, 10.0, True),
+        ("sales_by_country", None, None, "PERU", None, 2.0, 6.0, False),
+        ("sales_by_country", None, None, None, None, 5.0, 10.0, False),
+        ("sales_by_country", None, None, "CHAD", None, 5.0, 15.0, False),
+        ("top_products", None, "Lamp", None, "Home", 2.0, 6.0, False),
+        ("top_products", None, "Ball", None, None, 10.0, 15.0, False),
+    }
+    stored = {r.country: r.total_sales for r in read_current(spark, root, "gold", "sales_by_country").collect()}
+    assert stored == {"PERU": 6.0, None: 10.0, "CHAD": 15.0}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
