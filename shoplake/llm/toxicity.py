@@ -3,14 +3,16 @@
 Words are read as symbols: insults, threats, targets, negations and reporting
 verbs.  Small transducers pass the symbols of a clause on to each other.
 Negation and reported speech weaken what follows them, a target strengthens
-it, and the last one adds up the weights of the insults and threats that
-arrive.  A clause counts as a whole, so a quoted or denied insult weighs less
-than one thrown at somebody.
-
-Which words insult or threaten, and how much, is learned from labelled texts:
-a word counts by its own evidence or by that of its beginning, which covers
-inflected forms in any language.  A logistic model turns the strongest clauses
-of a text into a score between 0 and 1.  Only the text is looked at.
+it, and the last one adds up the weights of the insults that arrive.  A clause
+counts as a whole, so a quoted or denied insult weighs less than one thrown at
+somebody.  Another transducer accepts threats: a speaker's intent, a harmful
+act and its target, made of words that may each be harmless alone.
+
+Which words insult, and how much, is learned from labelled texts: a word
+counts by its own evidence or by that of its beginning, which covers inflected
+forms in any language.  A logistic model turns the strongest clauses and the
+strongest threat of a text into a score between 0 and 1.  Only the text is
+looked at.
 """
 
 from __future__ import annotations
@@ -43,6 +45,26 @@ REPORTS = frozenset("said says wrote called quoted reported according sagte schr
 TARGETS = frozenset("you your he she they him her them du dich ihr sie tu toi vous il elle tú usted él ella ellos".split())
 NEGATED, REPORTED, TARGETED, REACH = 0.7, 0.7, 1.1, 3
 
+# Symbols of a threat in English, German, French and Spanish.  Some verb forms name the speaker or the intent too.
+_PROMISED = frozenset("tuerai tuerons brûlerai brûlerons frapperai frapperons mataré mataremos quemaré quemaremos golpearé golpearemos".split())
+_FIRST_PERSON = frozenset("gonna werde vais allons voy vamos".split())
+SPEAKERS = _PROMISED | _FIRST_PERSON | frozenset("i we my our someone somebody ich wir mein meine unsere jemand je j nous mes nos yo nosotros mis alguien".split())
+INTENTS = _PROMISED | _FIRST_PERSON | frozenset("will ll going shall want wanna werden wird wollen va vont veux voulons van quiero queremos".split())
+HARMS = _PROMISED | frozenset(
+    "kill murder shoot stab strangle choke burn beat hurt harm destroy smash break crush bomb poison drown punch torture rape slaughter behead"
+    " töten umbringen ermorden erschießen erstechen erwürgen verbrennen anzünden schlagen verprügeln verletzen zerstören vergiften foltern"
+    " tuer assassiner poignarder étrangler brûler frapper blesser détruire casser empoisonner torturer égorger"
+    " matar asesinar disparar apuñalar estrangular quemar golpear herir destruir romper envenenar torturar degollar".split()
+)
+# Objects that stand before the verb, and those that only count after the intent.
+_EARLY_OBJECTS = frozenset("te os".split())
+OBJECTS = _EARLY_OBJECTS | frozenset(
+    "you your yours him his her them their dich dir dein deine deinen deiner euch euer eure ihn ihm ihr ihre sie"
+    " toi ton ta tes vous votre vos lui leur leurs ti tu tus vuestra vuestro su sus lo la los las".split()
+)
+# Threats that the model is shown beside the labelled texts, so that they count where no label covers one.
+KNOWN_THREATS = 5
+
 _SYMBOLS = re.compile(r"[^\W_]+|[.!?;:\n]")
 _CLAUSE_ENDS = frozenset(".!?;:\n")
 _COUNTS = pa.schema([("entry", pa.string()), ("bad", pa.int64()), ("good", pa.int64())])
@@ -70,9 +92,46 @@ def clause_score(weighted: list[tuple[str, float]]) -> float:
     return total
 
 
+def threat_score(words: list[str]) -> float:
+    """1 if a clause threatens somebody, less if it reports a threat, else 0.
+
+    Accepted are a speaker, an intent and a harmful act in this order, with a
+    target after the intent.  A denied act is no threat.
+    """
+    speaker = intent = harm = target = False
+    negated, weight = 0, 1.0
+    for word in words:
+        if word in NEGATIONS:
+            negated = REACH + 1
+        elif word in REPORTS and not harm:
+            weight = REPORTED
+        speaker = speaker or word in SPEAKERS
+        target = target or word in (OBJECTS if intent else _EARLY_OBJECTS)
+        intent = intent or speaker and word in INTENTS
+        harm = harm or intent and not negated and word in HARMS
+        if harm and target:
+            return weight
+        negated = max(0, negated - 1)
+    return 0.0
+
+
+def _clauses(words: list[str], hits: list[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of every clause that holds one of the given positions, which ascend."""
+    end = 0
+    for at in hits:
+        if at >= end:
+            start = at
+            while start and words[start - 1] not in _CLAUSE_ENDS:
+                start -= 1
+            end = at
+            while end < len(words) and words[end] not in _CLAUSE_ENDS:
+                end += 1
+            yield start, end
+
+
 @dataclass
 class Grammar:
-    """The lexicon as counts of toxic and clean texts by entry, and the logistic model on clause scores."""
+    """The lexicon as counts of toxic and clean texts by entry, and the logistic model on clause and threat scores."""
 
     counts: dict[str, tuple[int, int]]
     toxic: int
@@ -98,7 +157,7 @@ class Grammar:
         return best
 
     def features(self, text: str, label: int | None = None) -> list[float]:
-        """The strongest clause of a text and the next two together."""
+        """The strongest clause of a text, the next two together, and the strongest threat."""
         words = _SYMBOLS.findall(text.lower())
         known = self.known if label is None else {}
         for word in set(words).difference(known):
@@ -106,18 +165,11 @@ class Grammar:
         weights = [known[w] for w in words]
         if len(known) > 20 * LEXICON_SIZE:
             known.clear()
-        scores, end = [], 0
-        for at in np.flatnonzero(weights).tolist():
-            if at >= end:
-                start = at
-                while start and words[start - 1] not in _CLAUSE_ENDS:
-                    start -= 1
-                end = at
-                while end < len(words) and words[end] not in _CLAUSE_ENDS:
-                    end += 1
-                scores.append(clause_score(list(zip(words[start:end], weights[start:end]))))
+        scores = [clause_score(list(zip(words[a:b], weights[a:b]))) for a, b in _clauses(words, np.flatnonzero(weights).tolist())]
+        harmful = [] if HARMS.isdisjoint(words) else [at for at, word in enumerate(words) if word in HARMS]
+        threat = max((threat_score(words[a:b]) for a, b in _clauses(words, harmful)), default=0.0)
         top = sorted(scores, reverse=True)[:3] + [0.0] * 3
-        return [top[0], top[1] + top[2]]
+        return [top[0], top[1] + top[2], threat]
 
     def score(self, text: str) -> float:
         value = self.intercept + float(np.dot(self.coefficients, self.features(text)))
@@ -146,7 +198,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, l
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        return Grammar({}, toxic, clean, (0.0, 0.0), -30.0)
+        return Grammar({}, toxic, clean, (0.0, 0.0, 0.0), -30.0)
     counted = sample.mapInArrow(_counted, "entry string, bad long, good long").groupBy("entry").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     # Of many rare words, some occur in toxic texts only by chance.  An entry has to be rarer by chance than one of all.
     rate, both = toxic / (toxic + clean), F.col("bad") + F.col("good")
@@ -162,8 +214,9 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, l
             yield pd.DataFrame({"label": batch["label"].astype(float), "x": found})
 
     points = sample.mapInPandas(described, "label double, x array<double>").toPandas()
+    shown = [*zip(points["label"], points["x"]), *[(1.0, [0.0, 0.0, 1.0])] * KNOWN_THREATS]
     table = sample.sparkSession.createDataFrame(
-        [(y, math.sqrt(clean / toxic) if y else 1.0, Vectors.dense(x)) for y, x in zip(points["label"], points["x"])], ["label", "weight", "features"]
+        [(y, math.sqrt(clean / toxic) if y else 1.0, Vectors.dense(x)) for y, x in shown], ["label", "weight", "features"]
     ).coalesce(1)  # toxic texts are rare; unweighted, those with a single mild clause would all pass
     model = LogisticRegression(regParam=0.001, maxIter=50, weightCol="weight").fit(table)
     return Grammar(grammar.counts, toxic, clean, tuple(model.coefficients.toArray().tolist()), float(model.intercept))
