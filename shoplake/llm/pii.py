@@ -75,8 +75,12 @@ def base_spans(text: str) -> list[Span]:
 
 # Generators of further candidates, each behind a plain search that most texts fail.
 _OBSCURED = re.compile(r"[A-Za-z0-9._-]{1,64} ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,64}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]{1,64}){1,4}", re.I)
-_LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z+.(-])\(?[0-9]{2,5}\)?[ /-][0-9]{2,5}(?:[ -][0-9]{2,5}){0,3}(?![0-9A-Za-z])")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,200}(?![A-Za-z0-9_+/=-])")
+# From every start of a number, up to 15 digits however they are grouped, so that numbers before a phone number don't
+# hide it; with fewer than 7 digits, only groups.
+_LOCAL_PHONE = re.compile(
+    r"(?<![0-9+])(?=((?:\(|(?<!\())(?:[0-9](?:[ ()./-]{0,3}[0-9]){6,14}(?![0-9])|[0-9]{2,5}\)?[ /-][0-9]{2,5}(?:[ -][0-9]{2,5}){0,3}(?![0-9A-Za-z]))))"
+)
+_TOKEN = re.compile(r"[A-Za-z0-9_+/=-]{20,}")
 _TOKEN_NEAR = ("token", "key", "secret", "passw")
 _HINTS = (
     re.compile(r"phone|call|tel\b|mobile|fax|dial|ring|text me", re.I),
@@ -92,13 +96,23 @@ def candidates(text: str) -> list[Span]:
     found, lower = [], text.lower()
     if any(at in lower for at in ("at)", "at]", "at )", "at ]")):
         found += [("obscured_email", *m.span()) for m in _OBSCURED.finditer(text)]
-    if re.search("[0-9][ )/-]", text):
-        found += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
+    if re.search("[0-9][0-9 )./-]{2}", text):
+        found += [("local_phone", *m.span(1)) for m in _LOCAL_PHONE.finditer(text)]
     if any(hint in lower for hint in _TOKEN_NEAR):
         found += [("token", *m.span()) for m in _TOKEN.finditer(text) if re.search("[0-9]", m[0])]
     return found
 
 
+def outermost(spans: list[Span]) -> list[Span]:
+    """Spans without those that lie inside an earlier one of their kind; each kind's starts ascend."""
+    kept, ends = [], {}
+    for kind, start, end in spans:
+        if end > ends.get(kind, 0):
+            kept.append((kind, start, end))
+            ends[kind] = end
+    return kept
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format and context of a candidate as numbers."""
     kind, start, end = span
@@ -114,6 +128,8 @@ def features(text: str, span: Span) -> list[float]:
         float(sum(c.isupper() for c in own)),
         len(set(own)) / len(own),
         float(own[0] in "0("),
+        float(own.count(".")),
+        float(before[-1:].isalpha() or after[:1].isalpha()),
         float(before.rstrip().endswith(("=", ":", '"', "'"))),
         *(float(bool(h.search(before))) for h in _HINTS),
         *(float(bool(h.search(after))) for h in _HINTS[:1]),
@@ -134,10 +150,13 @@ def labelled_lines(examples: int, seed: int = 7) -> list[tuple[str, str, int]]:
             own = f"{word()}{r.choice(['', '.' + word()])} {r.choice(['(at)', '[at]'])} {word()} {r.choice(['(dot)', '[dot]', '.'])} {r.choice(['com', 'org', 'net'])}" if label else f"{word()} (at) {word()} . {word()}"
             lead = r.choice(["mail me:", "contact", "write to", "reach us", word()]) if label else r.choice(["meet", "page", "item", word()])
         elif kind == "local_phone":
-            own = r.choice([f"0{number(3)} {number(7)[:5]}", f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}-{number(3)}-{number(4)}", f"0{number(2)}/{number(4)} {number(3)}"]) if label else r.choice([f"20{number(2)}-{number(2)}-{number(2)}", f"{number(3)} {number(3)}", f"{number(4)}-{number(4)}", f"{number(3)}-{number(3)}-{number(4)}"])
-            lead = r.choice(["phone", "call", "tel", "mobile", "dial"]) if label else r.choice(["order", "invoice", "isbn", "pages", "version", "total", "year", word()])
+            either = [f"{number(3)}-{number(3)}-{number(4)}", f"{number(3)}.{number(3)}.{number(4)}", number(10)]
+            phones = [f"0{number(3)} {number(7)}", f"0{number(3)} {number(5)}", f"({number(3)}) {number(3)}-{number(4)}", f"(0{number(2)}) {number(8)}", f"0{number(2)}/{number(4)} {number(3)}"]
+            others = [f"20{number(2)}-{number(2)}-{number(2)}", f"{number(3)} {number(3)}", f"{number(4)}-{number(4)}", f"1{number(r.randint(6, 14))}", f"3.{number(9)}", f"a{number(8)}f"]
+            own = r.choice([*either, *(phones if label else others)])
+            lead = r.choice(["phone", "call", "tel", "mobile", "dial", word() if own in phones else "ring"]) if label else r.choice(["order", "invoice", "isbn", "pages", "version", "total", "year", word()])
         else:
-            own = coded(r.choice([20, 32, 40, 40, 64]))
+            own = coded(r.choice([20, 32, 40, 40, 64, 300]))
             lead = r.choice(['token = "', "api key: ", "secret=", "password: ", 'auth token "']) if label else r.choice(["commit ", "sha ", "digest: ", "checksum = ", "file ", f"{word()} "])
             lines.append((kind, f"{fill()} {lead}{own} {fill()}", label))
             continue
@@ -170,7 +189,7 @@ class Scorer:
         """The candidates of a text that reach their kind's threshold."""
         found = candidates(text)
         scores = self.scores([features(text, s) for s in found]) if found else []
-        return [s for s, p in zip(found, scores) if p >= self.thresholds[s[0]]]
+        return outermost([s for s, p in zip(found, scores) if p >= self.thresholds[s[0]]])
 
 
 def _tree(root) -> tuple[np.ndarray, ...]:
@@ -196,7 +215,7 @@ def fit_scorer(spark: SparkSession, examples: int = EXAMPLES, least_precision: f
     A kind's threshold is the lowest score from which on ``least_precision`` of
     the unseen candidates are personal data; above 1, so never reached, if none is.
     """
-    rows = [(kind, features(line, span), label) for kind, line, label in labelled_lines(examples) for span in candidates(line) if span[0] == kind]
+    rows = [(kind, features(line, span), label) for kind, line, label in labelled_lines(examples) for span in outermost(candidates(line)) if span[0] == kind]
     seen, unseen = [r for i, r in enumerate(rows) if i % 3], rows[::3]
     table = spark.createDataFrame([(float(y), Vectors.dense(x)) for _, x, y in seen], ["label", "features"]).coalesce(1)
     model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(table)

@@ -176,5 +176,15 @@ def test_redaction_keeps_everything_else(spark, scorer):
     assert pii.mask("abcdef", [("x", 1, 4), ("y", 2, 5)]) == "a[X]f"
 
 
+def test_phone_numbers_and_tokens_of_any_shape_are_masked(scorer):
+    # Made-up numbers and a made-up token.
+    for number in ["0171 2345678", "(030) 12345678", "5551234567", "555.123.4567", "0171 23456"]:
+        text = f"please call {number} today"
+        assert pii.mask(text, scorer.chosen(text)) == "please call [LOCAL_PHONE] today"
+    assert ("local_phone", 5, 17) in pii.candidates("2024 0171 2345678")
+    text = 'token = "' + "a3F9c2E17b04" * 50 + '"'
+    assert pii.mask(text, scorer.chosen(text)) == 'token = "[TOKEN]"'
+
+
 def test_default_files_come_from_the_tokenizer_folder():
     assert len(byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))) == 50256
