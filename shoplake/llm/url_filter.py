@@ -24,6 +24,8 @@ _CANONICAL = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 _HREF = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 _TARGET = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
+# Character references and what stands between them.
+_PIECES = r"(?i)&amp;|&#x[0-9a-f]+;|&#[0-9]+;|&|[^&]+"
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,26 @@ def _decided(host: Column, path: Column, rules: list[Rule], what: str) -> Column
     return F.coalesce(F.lit(None).cast("string"), *(F.when(fit, F.lit(getattr(r, what))) for fit, r in zip(fits, first)))
 
 
+def _character(piece: Column) -> Column:
+    """The character that a reference stands for; other pieces, and numbers of no character, as they are."""
+    digits = F.regexp_extract(piece, r"(?i)^&#x?0*([0-9a-f]{1,7});$", 1)
+    number = F.when(F.lower(piece).startswith("&#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("long")
+    valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    # Always a valid code, so that decoding can't fail whichever branch is evaluated.
+    code = F.lpad(F.hex(F.when(valid, number).otherwise(F.lit(32).cast("long"))), 8, "0")
+    return F.when(F.lower(piece) == "&amp;", "&").when(valid, F.decode(F.unhex(code), "UTF-32")).otherwise(piece)
+
+
+def _addresses(tag: str, address: str) -> Column:
+    """The decoded address in each tag of a kind."""
+    found = F.transform(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda t: F.regexp_extract(t, address, 1))
+    return F.transform(found, lambda a: F.array_join(F.transform(F.regexp_extract_all(a, F.lit(_PIECES), F.lit(0)), _character), ""))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(source, target): the addresses that pages give as their own, from redirects and canonical links."""
-    tags = [F.regexp_extract(F.regexp_extract("html", tag, 0), address, 1) for tag, address in ((_CANONICAL, _HREF), (_REFRESH, _TARGET))]
-    found = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select(F.col("url").alias("source"), F.explode(F.array(*tags)).alias("to")).where("to <> ''")
+    """(source, target): the addresses that pages give as their own, from all their redirects and canonical links."""
+    tags = F.concat(_addresses(_CANONICAL, _HREF), _addresses(_REFRESH, _TARGET))
+    found = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select(F.col("url").alias("source"), F.explode(tags).alias("to")).where("to <> ''")
     site = F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0)
     target = (
         F.when(F.col("to").startswith("//"), F.concat(F.regexp_extract("source", r"(?s)^.*?:", 0), "to"))
