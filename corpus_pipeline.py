@@ -25,13 +25,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Rows that share an id are one document and leave one row.  Documents
-    without an id can't be told apart, so all of them stay.
+    Rows are told apart by id and text, so unrelated texts that share an id all
+    stay.  A document without an id only stays where no copy has one.
     """
-    named = docs.where("doc_id is not null")
-    groups = simhash.near_duplicate_groups(named, width=3, radius=3)
-    first = groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc"), digest.alias("digest")))
+    groups = simhash.near_duplicate_groups(keyed, "_row", width=3, radius=3)
+    first = groups.where("id = component_id").select(F.col("id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

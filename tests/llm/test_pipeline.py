@@ -26,11 +26,19 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     assert sorted(i for i in ids["toxicity"] if i is not None) == sorted([*range(12, 60), 30, 100, 101, 102, 103])
     kept = {*range(12, 60), 101, 102} - {21}
     assert sorted(i for i in ids["near_duplicates"] if i not in (None, 21, 101)) == sorted(kept - {101})
-    assert ids["near_duplicates"].count(None) == 2
+    assert ids["near_duplicates"].count(None) == 0  # both have a copy with an id
     assert not after["personal_data"].where("text like '%@%'").count()
     assert sorted(map(str, ids["packing"])) == sorted(map(str, ids["personal_data"]))
 
 
+def test_rows_are_compared_by_text_whatever_their_id(spark, tmp_path):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, b), (None, c), (None, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, a), (1, b), (None, c)]
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
