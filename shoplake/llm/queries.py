@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, chat, graph_search, html_text, packing, pii, segment_search, simhash, toxicity, url_filter
+from shoplake.llm import byte_bpe, chat, graph_search, html_text, mixing, packing, pii, segment_search, simhash, token_alignment, toxicity, url_filter
 from shoplake.sources.tables import read_table
 
 #: Sites that aren't wanted, and exceptions.
@@ -114,3 +114,18 @@ def best_matching_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), segment_search.scaled_components("embedding", 64).alias("vector"))
     found = segment_search.exact_neighbours(vectors, vectors.where("id % 20 = 0"), 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes of every document."""
+    mixed = mixing.mix(read_table(spark, folder, "documents"))
+    taken = (F.col("size") * F.col("repeats")).cast("long")
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    found = token_alignment.align_tokenizers(read_table(spark, folder, "documents"), *token_alignment.read_vocabularies())
+    return found.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.coalesce("groups", F.lit("")).alias("groups_sha256")
+    )
