@@ -125,7 +125,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
-    found = token_alignment.align_tokenizers(read_table(spark, folder, "documents"), *token_alignment.read_vocabularies())
+    found = token_alignment.align_tokenizers(read_table(spark, folder, "documents"), byte_bpe.load_ranks(), token_alignment.read_piece_model())
     return found.select(
         F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.coalesce("groups", F.lit("")).alias("groups_sha256")
     )

@@ -27,70 +27,93 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from shoplake.llm import byte_bpe
 from shoplake.sources.warehouse import new_run_folder
 
 # Ends of both lists that one piece of a merge takes.
 PIECE_ENDS = 1 << 16
 # Characters of text that are aligned together; a longer text makes a block of its own.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 # Stretches of text whose tokens a task remembers; only bounds its memory.
-REMEMBERED = 400_000
-# No token of either vocabulary reaches from a character that isn't white space to a following space.
+REMEMBERED = 150_000
+# Characters of new stretches that are encoded together.
+LEARNED_CHARS = 10_000
 _STRETCHES = re.compile(r"(?<=\S)(?= )")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "groups")
 
 
-def _shown_bytes() -> dict[str, int]:
-    """Byte-level vocabularies show a byte as itself if it is printable, else as the next character from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return {chr(b if b in printable else next(spare)): b for b in range(256)}
-
-
 class TokenizerPair:
-    """Ids and byte lengths of a text's tokens in both vocabularies, remembered by stretch."""
+    """A text's ids in both vocabularies, remembered by the stretches between its spaces."""
 
-    def __init__(self, byte_vocabulary: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_vocabulary)
-        self.a.encode_special_tokens = True
+    def __init__(self, ranks: dict[bytes, int], piece_model: bytes):
+        self.a = tiktoken.Encoding("bytes", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_long = byte_bpe.Encoder(ranks)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        shown = _shown_bytes()
-        self.a_bytes = {i: bytes(map(shown.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in shown for c in t)}
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-        self.space = self.b.piece_to_id("▁")
-        self.size = max(*self.a_bytes, len(self.b_bytes) - 1) + 1
-        self.known: dict[str, tuple[bytes, bytes, bytes, bytes] | None] = {}
+        self.a_sizes, self.b_sizes = np.zeros(max(ranks.values()) + 1, np.int64), np.array(list(map(len, self.b_bytes)))
+        for piece, rank in ranks.items():
+            self.a_sizes[rank] = len(piece)
+        # Stretches start with a space; those without further white space are kept without it.
+        self.known_a: dict[str, bytes] = {}
+        self.known_b: dict[str, bytes] = {}
+        self.changed: set[str] = set()
 
     def _learn(self, stretches: list[str]) -> None:
+        """Remember both ids of every stretch, or that B's bytes differ from the text's."""
+        spaced = [s if s[0] == " " else f" {s}" for s in stretches]
+        whole = "".join(spaced)
         # B puts the space before a text itself, but not before an empty one.
-        b_ids = [b or [self.space] for b in self.b.encode([s[1:] for s in stretches], num_threads=1)]
-        found = zip(stretches, self.a.encode_batch(stretches, add_special_tokens=False), b_ids)
-        for stretch, a, b in found:
-            a_parts, b_parts = [self.a_bytes[i] for i in a.ids], [self.b_bytes[i] for i in b]
-            same = b"".join(a_parts) == b"".join(b_parts) == stretch.encode()
-            numbers = (a.ids, list(map(len, a_parts)), b, list(map(len, b_parts)))
-            self.known[stretch] = tuple(np.array(n, np.int32).tobytes() for n in numbers) if same else None
-
-    def tokens(self, text: str | None) -> tuple[bytes, ...] | None:
-        """A's ids and lengths, then B's, as 32-bit integers; None if the text has none or its bytes aren't kept."""
+        b_ids = self.b.encode(whole[1:]) or [self.b.piece_to_id("▁")]
+        if b"".join(map(self.b_bytes.__getitem__, b_ids)) != whole.encode():
+            if len(stretches) == 1:
+                self.changed.add(stretches[0])
+                self.known_a[stretches[0]] = self.known_b[stretches[0]] = b""
+            else:
+                middle = len(stretches) // 2
+                self._learn(stretches[:middle])
+                self._learn(stretches[middle:])
+            return
+        a_ids = np.frombuffer(self.a_long.ids(whole), np.int32) if len(whole) > 2 * LEARNED_CHARS else np.array(self.a.encode_ordinary(whole), np.int32)
+        b_ids = np.array(b_ids, np.int32)
+        to = np.cumsum([0, *map(len, spaced)] if whole.isascii() else [0, *(len(s.encode()) for s in spaced)])
+        for ids, sizes, known in ((a_ids, self.a_sizes, self.known_a), (b_ids, self.b_sizes, self.known_b)):
+            at = 4 * np.searchsorted(np.concatenate([[0], np.cumsum(sizes[ids])]), to)
+            data, at = ids.tobytes(), at.tolist()
+            known.update(zip(stretches, [data[start:end] for start, end in zip(at, at[1:])]))
+
+    def tokens(self, text: str | None) -> tuple[bytes, bytes] | None:
+        """A's and B's ids as 32-bit integers; None if the text has none or its bytes aren't kept."""
         if not text:
             return None
-        stretches = _STRETCHES.split(f" {text}")
-        new = set(stretches).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+        stretches = text.split(" ")
+        new = set(stretches).difference(self.known_a)
+        if any(not s or s[0].isspace() for s in new):
+            # No token of either vocabulary reaches from a character that isn't white space to a following space.
+            stretches = _STRETCHES.split(f" {text}")
+            new = set(stretches).difference(self.known_a)
+        if len(self.known_a) + len(new) > REMEMBERED:
+            for remembered in (self.known_a, self.known_b, self.changed):
+                remembered.clear()
             new = set(stretches)
-        if new:
-            self._learn(list(new))
-        found = list(map(self.known.__getitem__, stretches))
-        return None if None in found else tuple(map(b"".join, zip(*found)))
+        some, chars = [], 0
+        for stretch in new:
+            some.append(stretch)
+            chars += len(stretch) + 1
+            if chars > LEARNED_CHARS or stretch.endswith(" "):  # a space at the end would join the next stretch
+                self._learn(some)
+                some, chars = [], 0
+        if some:
+            self._learn(some)
+        if self.changed and not self.changed.isdisjoint(stretches):
+            return None
+        return b"".join(map(self.known_a.__getitem__, stretches)), b"".join(map(self.known_b.__getitem__, stretches))
 
 
 def merge_pieces(a_ends: np.ndarray, b_ends: np.ndarray, size: int = PIECE_ENDS) -> np.ndarray:
@@ -118,19 +141,19 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray, size: int = PIECE_ENDS) -> tup
     links_a, links_b, group_a, group_b = [], [], [], []
     for (a, b), (a_to, b_to) in zip(borders.T, borders.T[1:]):
         ours, theirs = a_ends[a:a_to], b_ends[b:b_to]
-        partner_b = np.searchsorted(theirs, ours)  # B's token that ends with or after each of A's
-        partner_a = np.searchsorted(ours, theirs)
-        shared_a = np.zeros(len(ours), bool)
-        inside = partner_b < len(theirs)
-        shared_a[inside] = theirs[partner_b[inside]] == ours[inside]
+        next_b, next_a = np.searchsorted(theirs, ours), np.searchsorted(ours, theirs)  # the token that ends with or after each token
+        shared_a = np.append(theirs, -1)[next_b] == ours
         shared_b = np.zeros(len(theirs), bool)
-        shared_b[partner_b[shared_a]] = True
-        # Every end closes one link; a shared end closes it for both.
-        own_b = ~shared_b
-        at = np.concatenate([np.arange(len(ours)) + partner_b, np.arange(len(theirs))[own_b] + partner_a[own_b]])
-        order = np.argsort(at, kind="stable")
-        links_a.append(a + np.concatenate([np.arange(len(ours)), partner_a[own_b]])[order])
-        links_b.append(b + np.concatenate([partner_b, np.arange(len(theirs))[own_b]])[order])
+        shared_b[next_b[shared_a]] = True
+        # Each end closes a link with the other list's token there; at a shared end, both close the same one.
+        links = np.empty((2, len(ours) + len(theirs)), np.int64)
+        at_a, at_b = np.arange(len(ours)) + next_b, np.arange(len(theirs)) + next_a + shared_b
+        links[:, at_a] = np.arange(a, a_to), b + next_b
+        links[:, at_b] = a + next_a, np.arange(b, b_to)
+        once = np.ones(links.shape[1], bool)
+        once[at_b[shared_b]] = False
+        links_a.append(links[0, once])
+        links_b.append(links[1, once])
         group_a.append(closed + np.cumsum(shared_a) - shared_a)
         group_b.append(closed + np.cumsum(shared_b) - shared_b)
         closed += int(shared_a.sum())
@@ -147,7 +170,7 @@ def _groups_text(a_ids: np.ndarray, b_ids: np.ndarray, group_a: np.ndarray, grou
     return "".join(map(names.__getitem__, text.tolist()))[:-1]
 
 
-def aligned_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: bytes, id_col: str, text_col: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def aligned_blocks(docs: DataFrame, ranks: dict[bytes, int], piece_model: bytes, id_col: str, text_col: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per block of documents.
 
     It lists the documents' ids and measures, the block's distinct id pairs with
@@ -157,10 +180,10 @@ def aligned_blocks(docs: DataFrame, byte_vocabulary: str, piece_model: bytes, id
     kind = docs.schema[id_col].dataType.simpleString()
 
     def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, part = TokenizerPair(byte_vocabulary, piece_model), TaskContext.get().partitionId()
-        names = [f"{i}{mark}" for i in range(tokenizers.size) for mark in ",|;"]
+        tokenizers, part = TokenizerPair(ranks, piece_model), TaskContext.get().partitionId()
+        names = [f"{i}{mark}" for i in range(max(len(tokenizers.a_sizes), len(tokenizers.b_sizes))) for mark in ",|;"]
         for number, (ids, found) in enumerate(_filled_blocks(batches, tokenizers, block_chars)):
-            measures, links = _measure(found, names)
+            measures, links = _measure(found, tokenizers, names)
             pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
             order = np.argsort(-counts, kind="stable")
             rank = np.empty(len(order), "<u4")
@@ -202,16 +225,16 @@ def _filled_blocks(batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair,
         yield pa.concat_arrays(ids), found
 
 
-def _measure(found: list[tuple[bytes, ...] | None], names: list[str]) -> tuple[list[tuple], np.ndarray]:
+def _measure(found: list[tuple[bytes, bytes] | None], tokenizers: TokenizerPair, names: list[str]) -> tuple[list[tuple], np.ndarray]:
     """MEASURES of every text, and the id pairs of all links in order."""
     held = [tokens for tokens in found if tokens]
     measures: list[tuple] = [(0, 0, 0, 0, None)] * len(found)
     if not held:
         return measures, np.zeros(0, np.int64)
-    a_ids, a_sizes, b_ids, b_sizes = (np.frombuffer(b"".join(column), np.int32) for column in zip(*held))
-    link_a, link_b, group_a, group_b = align(np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64))
+    a_ids, b_ids = (np.frombuffer(b"".join(column), np.int32) for column in zip(*held))
+    link_a, link_b, group_a, group_b = align(np.cumsum(tokenizers.a_sizes[a_ids]), np.cumsum(tokenizers.b_sizes[b_ids]))
     # A text ends at an end that both lists share, so its links follow each other.
-    to_a, to_b = (np.cumsum([0, *(len(tokens[i]) // 4 for tokens in held)]) for i in (0, 2))
+    to_a, to_b = (np.cumsum([0, *(len(tokens[i]) // 4 for tokens in held)]) for i in (0, 1))
     to_link = np.searchsorted(link_a, to_a)
     places = [place for place, tokens in enumerate(found) if tokens]
     for place, a, a_to, b, b_to, link, link_to in zip(places, to_a, to_a[1:], to_b, to_b[1:], to_link, to_link[1:]):
@@ -222,7 +245,7 @@ def _measure(found: list[tuple[bytes, ...] | None], names: list[str]) -> tuple[l
 
 
 def align_tokenizers(
-    docs: DataFrame, byte_vocabulary: str, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
+    docs: DataFrame, ranks: dict[bytes, int], piece_model: bytes, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """(id, n_a, n_b, n_groups, n_links, groups, n_best, count_sum): how the tokens of every text line up.
 
@@ -233,7 +256,7 @@ def align_tokenizers(
     no tokens: zeros, and null groups.  Rows with equal ids are measured each.
     """
     spark, path = docs.sparkSession, new_run_folder(docs.sparkSession, "alignment")
-    aligned_blocks(docs, byte_vocabulary, piece_model, id_col, text_col, block_chars).write.parquet(path)
+    aligned_blocks(docs, ranks, piece_model, id_col, text_col, block_chars).write.parquet(path)
     blocks = spark.read.parquet(path)
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "_p"))
     # A pair has one row a block, so even the most frequent one is no large group.
@@ -260,8 +283,7 @@ def align_tokenizers(
     return totals.groupBy("block").cogroup(packed.groupBy("block")).applyInArrow(add_up, f"id {kind}, {measures}n_best long, count_sum long")
 
 
-def read_vocabularies(folder: str | None = None) -> tuple[str, bytes]:
-    """The byte-level vocabulary and the piece model of a tokenizer folder, by default the one that TOKENIZER_DIR names."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
-        return a.read(), b.read()
+def read_piece_model(path: str | None = None) -> bytes:
+    """The content of a piece model's file; by default the one in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()

@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from shoplake.llm import mixing, queries, token_alignment
+from shoplake.llm import byte_bpe, mixing, queries, token_alignment
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -100,7 +100,7 @@ def test_pieces_of_any_size_merge_alike(size):
 
 def test_blocks_do_not_change_the_alignment(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts())], "doc_id long, text string").repartition(2)
-    vocabularies = token_alignment.read_vocabularies()
+    vocabularies = byte_bpe.load_ranks(), token_alignment.read_piece_model()
     small, large = (sorted(map(str, token_alignment.align_tokenizers(docs, *vocabularies, block_chars=n).collect())) for n in (200, 10**9))
     assert small == large
     assert token_alignment.align_tokenizers(docs.where("doc_id < 0"), *vocabularies).count() == 0
