@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, chat, graph_search, html_text, mixing, packing, pii, segment_search, simhash, token_alignment, toxicity, url_filter
+from shoplake.llm import byte_bpe, chat, graph_search, html_text, mixing, packing, phrases, pii, segment_search, simhash, token_alignment, toxicity, url_filter
 from shoplake.sources.tables import read_table
 
 #: Sites that aren't wanted, and exceptions.
@@ -116,6 +116,11 @@ def best_matching_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources by weight takes of every document."""
     mixed = mixing.mix(read_table(spark, folder, "documents"))

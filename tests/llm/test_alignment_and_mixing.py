@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -13,7 +14,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from shoplake.llm import byte_bpe, mixing, queries, token_alignment
+from shoplake.llm import byte_bpe, mixing, phrases, queries, token_alignment
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -107,6 +108,40 @@ def test_blocks_do_not_change_the_alignment(spark):
     assert token_alignment.align_tokenizers(docs.where("doc_id < 2"), *vocabularies).count() == 2
 
 
+def plain_phrases(rows, least, keep):
+    found, words = {}, Counter()
+    for _, text, lang, *_ in rows:
+        counts = found.setdefault(lang or "und", Counter())
+        for piece in re.split("[.,;:!?\n-\r]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            piece = re.findall("[^ \t]+", piece)
+            words[lang or "und"] += len(piece)
+            counts.update(tuple(piece[i : i + n]) for n in range(1, 5) for i in range(len(piece) - n + 1))
+    for lang, f in found.items():
+        scored = []
+        for p, a in f.items():
+            if len(p) > 1 and a >= least:
+                score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                longer = [f[q] for q in f if len(q) > len(p) and any(q[i : i + len(p)] == p for i in range(len(q)))]
+                if 100 * max(longer, default=0) < 80 * a:
+                    scored.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:keep], 1):
+            yield lang, rank, p.decode(), -a, left, right, words[lang], -score
+
+
+@pytest.mark.parametrize("range_words", [10**9, 150])
+def test_phrases_equal_plain_counts(spark, range_words, monkeypatch):
+    r = random.Random(4)
+    words = ["New", "york", "é", "tea", "a\x1cb", "漢字", "x-y", "of", "THE", "\u2028", "'"]
+    texts = [" ".join(r.choices(words, weights=range(11, 0, -1), k=40)) + r.choice(["", ".", "?!\n", ",, "]) for _ in range(60)]
+    texts += [None, "", " \t ", "...", "w " * 500, "one\x0btwo", "New York tea", "z" * 20_000] + texts[:3]
+    rows = [(i, t, r.choice(["en", "fr", None]), None, None) for i, t in enumerate(texts)]
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 300)
+    monkeypatch.setattr(phrases, "RANGE_WORDS", range_words)
+    found = phrases.collocations(spark.createDataFrame(rows, DOCUMENTS).repartition(3), least=5, keep=50)
+    assert sorted(map(tuple, found.collect())) == sorted(plain_phrases(rows, 5, 50))
+    assert phrases.collocations(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
 def plain_targets(sizes, weights=(1, 2, 3)):
     """Share all words by weight, again and again, until no source gets more than three times its words."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
