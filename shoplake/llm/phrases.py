@@ -18,7 +18,9 @@ the phrases inside longer ones.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +35,9 @@ LONGEST = 4
 # A to Z lower-cased, tabs as spaces, and every end of a stretch as a full stop.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
 # Words that a task gathers before it builds an automaton; bounds its memory.
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 600_000
 # Words of text for each prefix range; bounds the memory of the task that unites it.
-RANGE_WORDS = 2_000_000
+RANGE_WORDS = 1_000_000
 # Documents whose n-grams place the borders of the ranges; these only balance the tasks.
 SAMPLED_DOCUMENTS, SAMPLED_EVERY = 2_000, 40
 
@@ -58,10 +60,10 @@ class Automaton:
         ``numbers`` count from 1 in ``words``, which may be in any order.
         """
         order = sorted(range(len(words)), key=words.__getitem__)
-        sorted_as = np.zeros(len(words) + 1, np.int64)
+        sorted_as = np.zeros(len(words) + 1, np.int32)
         sorted_as[np.array(order, np.int64) + 1] = np.arange(1, len(words) + 1)
         rows = sorted_as[numbers]
-        high, low = rows[:, 0] << 32 | rows[:, 1], rows[:, 2] << 32 | rows[:, 3]
+        high, low = (rows[:, i].astype(np.int64) << 32 | rows[:, i + 1] for i in (0, 2))
         path = np.lexsort((low, high))
         high, low = high[path], low[path]
         first = np.flatnonzero(np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])][: len(path)])
@@ -106,7 +108,7 @@ class Automaton:
             planes = np.frombuffer(packed, np.uint8, length * width, at).reshape(width, length)
             parts.append(np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64))
             at += length * width
-        rows = np.stack([np.repeat(words, below) for words, below in zip(parts[0:-1:2], parts[1:-1:2])], axis=1)
+        rows = np.stack([np.repeat(words.astype(np.int32), below) for words, below in zip(parts[0:-1:2], parts[1:-1:2])], axis=1)
         return cls(packed[at:].split(b" "), rows, parts[-1])
 
     @classmethod
@@ -115,22 +117,31 @@ class Automaton:
         known: dict[bytes, int] = {}
         rows = []
         for part in parts:
-            renamed = np.array([0, *(known.setdefault(w, len(known) + 1) for w in part.words)], np.int64)
+            renamed = np.array([0, *(known.setdefault(w, len(known) + 1) for w in part.words)], np.int32)
             rows.append(renamed[part.rows])
         return cls.of(list(known), np.concatenate(rows), np.concatenate([part.counts for part in parts]))
 
 
-def _shard(words: list[bytes]) -> Automaton:
-    """The n-grams that start at every word, full stops aside."""
-    known: dict[bytes, int] = {b".": 0}
-    numbers = np.array([known.setdefault(w, len(known)) for w in words], np.int64)
-    del known[b"."]
-    numbers = np.r_[numbers, [0] * LONGEST]
-    rows = np.stack([numbers[i : i + len(words)] for i in range(LONGEST)], axis=1)
-    for i in range(1, LONGEST):
-        rows[:, i] *= rows[:, i - 1] > 0  # nothing follows the end of a stretch
-    rows = rows[rows[:, 0] > 0]
-    return Automaton.of(list(known), rows, np.ones(len(rows), np.int64))
+class Shard:
+    """The words of one language that a task has gathered, as numbers."""
+
+    def __init__(self):
+        self.known: dict[bytes, int] = {b".": 0}
+        self.numbers = array("i")
+
+    def add(self, text: str | None) -> int:
+        words = _words(text)
+        self.numbers.extend([self.known.setdefault(w, len(self.known)) for w in words])
+        return len(words)
+
+    def automaton(self) -> Automaton:
+        """The n-grams that start at every word, full stops aside."""
+        numbers = np.r_[np.array(self.numbers, np.int32), np.zeros(LONGEST, np.int32)]
+        rows = np.stack([numbers[i : i + len(self.numbers)] for i in range(LONGEST)], axis=1)
+        for i in range(1, LONGEST):
+            rows[:, i] *= rows[:, i - 1] > 0  # nothing follows the end of a stretch
+        rows = rows[rows[:, 0] > 0]
+        return Automaton.of(list(self.known)[1:], rows, np.ones(len(rows), np.int64))
 
 
 def _range_borders(docs: DataFrame, id_col: str, text_col: str) -> dict[str, list[tuple[bytes, ...]]]:
@@ -166,23 +177,25 @@ def phrase_counts(docs: DataFrame, least: int, id_col: str = "doc_id", text_col:
     borders = _range_borders(docs, "id", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: dict[str, list[bytes]] = {}
-
-        def parts(lang: str) -> Iterator[pa.RecordBatch]:
-            automaton = _shard(gathered.pop(lang))
-            cuts = [0, *map(automaton.place, borders.get(lang, ())), len(automaton.rows)]
-            filled = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            for i, a, b in filled:
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([i], pa.int32()), pa.array([automaton.pack(a, b)], pa.binary())], ["lang", "range", "part"])
-
+        shards: dict[str, Shard] = defaultdict(Shard)
+
+        def parts() -> Iterator[pa.RecordBatch]:
+            for lang in list(shards):
+                automaton = shards.pop(lang).automaton()
+                cuts = [0, *map(automaton.place, borders.get(lang, ())), len(automaton.rows)]
+                for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                    if start < end:
+                        columns = [pa.array([lang]), pa.array([i], pa.int32()), pa.array([automaton.pack(start, end)], pa.binary())]
+                        yield pa.RecordBatch.from_arrays(columns, ["lang", "range", "part"])
+
+        gathered = 0
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = gathered.setdefault(lang, [])
-                words += _words(text.as_py())
-                if len(words) > SHARD_WORDS:
-                    yield from parts(lang)
-        for lang in list(gathered):
-            yield from parts(lang)
+                gathered += shards[lang].add(text.as_py())
+                if gathered > SHARD_WORDS:
+                    yield from parts()
+                    gathered = 0
+        yield from parts()
 
     def unite(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         whole, found = Automaton.union([Automaton.unpack(p) for p in parts["part"]]), []

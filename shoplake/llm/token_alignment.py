@@ -38,9 +38,9 @@ from shoplake.sources.warehouse import new_run_folder
 # Ends of both lists that one piece of a merge takes.
 PIECE_ENDS = 1 << 16
 # Characters of text that are aligned together; a longer text makes a block of its own.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 # Stretches of text whose tokens a task remembers; only bounds its memory.
-REMEMBERED = 150_000
+REMEMBERED = 80_000
 # Characters of new stretches that are encoded together.
 LEARNED_CHARS = 10_000
 _STRETCHES = re.compile(r"(?<=\S)(?= )")
