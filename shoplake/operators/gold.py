@@ -16,16 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import to_money
+from shoplake.functions.money import revenue, revenue_parts, with_amounts
 from shoplake.operators.joins import join_dimension
 
 
-def _cents(enriched: DataFrame) -> DataFrame:
-    if "amount_cents" in enriched.columns:
-        return enriched
-    return enriched.withColumn("amount_cents", to_money(F.col("total_amount")))
-
-
 def sales_by_country(
     enriched: DataFrame,
     customers_clean: DataFrame,
@@ -37,16 +31,17 @@ def sales_by_country(
     The country is the re-joined clean customer row's; a repeated sale adds
     its revenue every time but counts once.
     """
-    rows = _cents(enriched).select("customer_id", "sale_id", "amount_cents")
+    rows = with_amounts(enriched).select("customer_id", "sale_id", "amount_cents", "amount_large")
     countries = customers_clean.groupBy("customer_id", "country").agg(
         F.count(F.lit(1)).alias("copies")
     )
     joined = join_dimension(rows, countries, "customer_id", dim_bytes=customers_bytes, hot_in=raw_sales)
-    return joined.groupBy("country").agg(
-        F.sum(F.col("amount_cents") * F.col("copies")).cast("double").alias("total_sales"),
+    totals = joined.groupBy("country").agg(
+        *revenue_parts(F.col("copies")),
         F.count_distinct("sale_id").alias("number_of_sales"),
         F.count_distinct("customer_id").alias("number_of_customers"),
     )
+    return totals.select("country", revenue().alias("total_sales"), "number_of_sales", "number_of_customers")
 
 
 def top_products(
@@ -55,14 +50,12 @@ def top_products(
     """Units and revenue per (name, category), highest revenue first.
 
     Different ids with equal name and category merge.  No limit, no rank.
+    Units beyond a 64-bit number are null.
     """
     per_product = (
-        _cents(enriched)
+        with_amounts(enriched)
         .groupBy("product_id")
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum("amount_cents").alias("revenue"),
-        )
+        .agg(F.sum(F.col("quantity").cast("decimal(20,0)")).alias("units"), *revenue_parts())
     )
     names = products_clean.select("product_id", "name", "category")
     joined = join_dimension(
@@ -71,9 +64,10 @@ def top_products(
     return (
         joined.groupBy("name", "category")
         .agg(
-            F.sum("units").alias("total_quantity_sold"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
+            F.sum("units").try_cast("long").alias("total_quantity_sold"),
+            *revenue_parts(),
         )
+        .select("name", "category", "total_quantity_sold", revenue().alias("total_revenue"))
         .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("name"), F.asc_nulls_last("category"))
     )
 
@@ -83,11 +77,11 @@ def client_activity(
 ) -> DataFrame:
     """Purchases (not distinct), spend and latest purchase per customer row."""
     per_customer = (
-        _cents(enriched)
+        with_amounts(enriched)
         .groupBy("customer_id")
         .agg(
             F.count("sale_id").alias("purchases"),
-            F.sum("amount_cents").alias("spent"),
+            *revenue_parts(),
             F.max("sale_date").alias("last_date"),
         )
     )
@@ -95,11 +89,12 @@ def client_activity(
     joined = join_dimension(
         per_customer, rows, "customer_id", unique_keys=True, dim_bytes=customers_bytes
     )
-    return joined.groupBy("customer_id", "name", "country").agg(
+    totals = joined.groupBy("customer_id", "name", "country").agg(
         F.sum("purchases").alias("number_of_purchases"),
-        F.sum("spent").cast("double").alias("total_spent"),
+        *revenue_parts(),
         F.max("last_date").alias("last_purchase_date"),
     )
+    return totals.select("customer_id", "name", "country", "number_of_purchases", revenue().alias("total_spent"), "last_purchase_date")
 
 
 GROUP_COLUMNS = ("gold_table", "customer_id", "name", "country", "category")
@@ -113,13 +108,13 @@ def paired_groups(enriched: DataFrame, customers_clean: DataFrame, products_clea
     """
 
     def sold(clean: DataFrame, key: str, *names: str) -> DataFrame:
-        lines = _cents(enriched).groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_cents").alias("cents"))
+        lines = with_amounts(enriched).groupBy(key).agg(F.count(F.lit(1)).alias("lines"), *revenue_parts())
         copies = clean.groupBy(key, *names).agg(F.count(F.lit(1)).alias("copies"))
-        pairs, revenue = F.col("lines") * F.col("copies"), F.col("cents") * F.col("copies")
-        return lines.join(copies, key).select(key, *names, pairs.alias("pairs"), revenue.cast("decimal(38,2)").alias("revenue"))
+        times = {name: F.col(name) * F.col("copies") for name in ("lines", "amount_cents", "amount_large")}
+        return lines.join(copies, key).withColumns(times)
 
     def rows(table: str, found: DataFrame, *group: str) -> DataFrame:
-        totals = found.groupBy(*group).agg(F.sum("pairs").alias("pairs"), F.sum("revenue").cast("double").alias("revenue"))
+        totals = found.groupBy(*group).agg(F.sum("lines").alias("pairs"), *revenue_parts()).withColumn("revenue", revenue())
         missing = {c: F.lit(None).cast("long" if c == "customer_id" else "string") for c in GROUP_COLUMNS[1:] if c not in group}
         return totals.withColumns({"gold_table": F.lit(table), **missing}).select(*GROUP_COLUMNS, "pairs", "revenue")
 

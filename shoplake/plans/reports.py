@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import to_money
+from shoplake.functions.money import revenue, revenue_parts, to_money, with_amounts
 from shoplake.operators import audits
 from shoplake.operators.ranking import top_k_rank
 from shoplake.plans.layers import Gold, Silver
@@ -150,12 +150,13 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units, distinct sales and distinct buyers per sale date."""
     enriched = Silver.build(Bronze.read(spark, folder)).enriched
-    return enriched.groupBy("sale_date").agg(
-        F.sum("amount_cents").cast("double").alias("revenue"),
+    totals = with_amounts(enriched).groupBy("sale_date").agg(
+        *revenue_parts(),
         F.sum("quantity").alias("units"),
         F.count_distinct("sale_id").alias("sales"),
         F.count_distinct("customer_id").alias("buyers"),
     )
+    return totals.select("sale_date", revenue().alias("revenue"), "units", "sales", "buyers")
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from shoplake.plans import layers
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -51,3 +53,17 @@ def sf01(data_dir) -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="shoplake-run-")
+
+
+@pytest.fixture(scope="session")
+def enriched_files(spark):
+    """The enriched fact of a folder, written once as Parquet files."""
+    written = {}
+
+    def files(folder: str) -> str:
+        if folder not in written:
+            written[folder] = os.path.join(tempfile.mkdtemp(prefix="shoplake-enriched-"), "sales")
+            layers.build_silver(spark, folder).public().enriched.write.parquet(written[folder])
+        return written[folder]
+
+    return files

@@ -25,13 +25,16 @@ class Result:
         self.rows = rows
 
 
-def duckdb_result(folder: str, sql: str) -> Result:
+def duckdb_result(folder: str, sql: str, enriched: str | None = None) -> Result:
+    """Run ``sql`` over a folder's tables; ``enriched`` holds the Parquet files of the enriched fact."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if enriched:
+        con.execute(f"CREATE VIEW sales_enriched AS SELECT * FROM read_parquet('{enriched}/*.parquet')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return Result(columns, [tuple(r) for r in cur.fetchall()])

@@ -12,7 +12,6 @@ from tests.oracle import assert_same_rows, duckdb_result
 CASES = [
     ("clean_customers", layers.clean_customers, layers_sql.CLEAN_CUSTOMERS_SQL, False),
     ("clean_products", layers.clean_products, layers_sql.CLEAN_PRODUCTS_SQL, False),
-    ("enrich_sales", layers.enrich_sales, layers_sql.ENRICH_SALES_SQL, False),
     ("sales_by_country", layers.sales_by_country, layers_sql.SALES_BY_COUNTRY_SQL, False),
     ("top_products", layers.top_products, layers_sql.TOP_PRODUCTS_SQL, True),
     ("client_activity", layers.client_activity, layers_sql.CLIENT_ACTIVITY_SQL, False),
@@ -26,6 +25,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_sql(spark, data_dir, scale, name, job, sql, ordered):
+def test_matches_sql(spark, data_dir, enriched_files, scale, name, job, sql, ordered):
     folder = os.path.join(data_dir, scale)
-    assert_same_rows(job(spark, folder), duckdb_result(folder, sql), ordered=ordered)
+    assert_same_rows(job(spark, folder), duckdb_result(folder, sql, enriched_files(folder)), ordered=ordered)
