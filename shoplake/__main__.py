@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans import analytics, daily, ingest, layers, reports, stored, validation
+from shoplake.plans import analytics, current, daily, ingest, layers, reports, stored, validation
 from shoplake.sources.schemas import ENTITIES
 from shoplake.streaming import ingest as folders
 

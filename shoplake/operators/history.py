@@ -2,8 +2,8 @@
 
 Every function here is a grouped aggregation or a window over one id's
 batches, so an id's work is bounded by the number of batches it appears in.
-The ``merge_*`` functions apply one new batch to an existing state and give
-the same table as recomputing over all of bronze.
+What the ``merge_*`` functions return can be stored and merged again with a new
+batch, which gives the same as merging all of bronze at once.
 """
 
 from __future__ import annotations
@@ -15,147 +15,72 @@ from shoplake.functions.money import line_total
 from shoplake.operators.joins import join_dimension
 from shoplake.operators.silver import ENRICHED_COLUMNS, customer_records, product_records
 
+CUSTOMER_ATTRS = ["name", "country", "email"]
+SALE_ATTRS = ["customer_id", "product_id", "quantity", "sale_date"]
 
-def current_state(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """One row per id: the newest record's attributes, its batch and the number
-    of distinct attribute combinations (nulls equal) over all records."""
-    rows = df.where(F.col(key).isNotNull())
-    agg = rows.groupBy(key).agg(
-        F.max(F.struct("batch_date", "source_file", *attrs)).alias("_cur"),
-        F.count_distinct(F.struct(*attrs)).alias("versions"),
-    )
-    return agg.select(
-        key, *[F.col(f"_cur.{a}").alias(a) for a in attrs], F.col("_cur.batch_date").alias("batch_date"), "versions"
-    )
 
+def record_versions(records: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """(key, attrs, newest, copies): each distinct version of an id, when and where it came last, and how often.
 
-class CurrentStateTable:
-    """A keyed current-state table kept by upserts.
-
-    The state is two DataFrames: ``records`` (the newest record per id with
-    its ``source_file``) and ``versions`` (distinct attribute combinations per
-    id).  ``merge`` touches only ids present in the new batch.
+    Rows without an id are left out.  Nulls equal each other.
     """
+    newest = F.struct("batch_date", "source_file")
+    return records.where(F.col(key).isNotNull()).select(key, *attrs, newest.alias("newest"), F.lit(1).cast("long").alias("copies"))
 
-    def __init__(self, key: str, attrs: list[str], records: DataFrame, versions: DataFrame):
-        self.key, self.attrs = key, attrs
-        self.records, self.versions = records, versions
-
-    @classmethod
-    def empty_like(cls, batch: DataFrame, key: str, attrs: list[str]) -> "CurrentStateTable":
-        rec = batch.select(key, "batch_date", "source_file", *attrs).limit(0)
-        ver = batch.select(key, *attrs).limit(0)
-        return cls(key, attrs, rec, ver)
-
-    def merge(self, batch: DataFrame) -> "CurrentStateTable":
-        key, attrs = self.key, self.attrs
-        incoming = batch.where(F.col(key).isNotNull())
-        touched = incoming.select(key).distinct()
-        old = self.records.join(touched, key, "left_semi")
-        candidates = old.unionByName(incoming.select(key, "batch_date", "source_file", *attrs))
-        newest = candidates.groupBy(key).agg(F.max(F.struct("batch_date", "source_file", *attrs)).alias("_c"))
-        merged = newest.select(
-            key,
-            F.col("_c.batch_date").alias("batch_date"),
-            F.col("_c.source_file").alias("source_file"),
-            *[F.col(f"_c.{a}").alias(a) for a in attrs],
-        )
-        records = self.records.join(touched, key, "left_anti").unionByName(merged)
-        versions = self.versions.unionByName(incoming.select(key, *attrs)).distinct()
-        return CurrentStateTable(key, attrs, records, versions)
-
-    def table(self) -> DataFrame:
-        counts = self.versions.groupBy(self.key).agg(F.count(F.lit(1)).alias("versions"))
-        return self.records.join(counts, self.key).select(
-            self.key, *self.attrs, "batch_date", F.col("versions").cast("long")
-        )
 
+def merge_versions(versions: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Several lists of ``record_versions`` as one."""
+    return versions.groupBy(key, *attrs).agg(F.max("newest").alias("newest"), F.sum("copies").alias("copies"))
 
-def sales_latest_version(sales: DataFrame) -> DataFrame:
-    """One row per sale id: the latest batch's record, copies and versions."""
-    attrs = ["customer_id", "product_id", "quantity", "sale_date"]
-    agg = (
-        sales.where(F.col("sale_id").isNotNull())
-        .groupBy("sale_id")
-        .agg(
-            F.max(F.struct("batch_date", "source_file", *attrs)).alias("_cur"),
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*attrs)).alias("versions"),
-        )
-    )
-    return agg.select(
-        "sale_id",
-        *[F.col(f"_cur.{a}").alias(a) for a in attrs],
-        F.col("_cur.batch_date").alias("batch_date"),
-        F.col("copies").cast("long"),
-        F.col("versions").cast("long"),
-    )
 
+def current_records(versions: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """One row per id: the attributes and batch of its newest record, the number of copies and of versions.
 
-def customer_history(customers: DataFrame) -> DataFrame:
-    """Validity intervals per customer id over batch dates (slowly changing, type 2).
-
-    One record per (id, batch): the greatest by (source_file, name, country,
-    email).  A version starts at an id's first batch and wherever the
-    attributes differ from the previous batch's (null-safe comparison).
+    Of one batch, the record with the greatest (source_file, attributes) counts.
     """
-    attrs = ["name", "country", "email"]
-    per_batch = (
-        customers.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "batch_date")
-        .agg(F.max(F.struct("source_file", *attrs)).alias("_r"))
-        .select("customer_id", "batch_date", *[F.col(f"_r.{a}").alias(a) for a in attrs])
-    )
-    by_date = Window.partitionBy("customer_id").orderBy("batch_date")
-    previous = F.lag(F.struct(*attrs)).over(by_date)
-    starts = per_batch.withColumn("_prev", previous).where(
-        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.struct(*attrs))
+    found = versions.groupBy(key).agg(
+        F.max(F.struct("newest", *attrs)).alias("_current"), F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
-    versions = Window.partitionBy("customer_id").orderBy("batch_date")
-    return starts.select(
-        "customer_id",
-        *attrs,
-        F.col("batch_date").alias("valid_from"),
-        F.lead("batch_date").over(versions).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
-
+    return found.select(key, *[F.col(f"_current.{a}") for a in attrs], F.col("_current.newest.batch_date"), "copies", "versions")
 
-def close_changed_versions(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one new batch (later than every batch in ``history``) to a history.
 
-    A changed id gets its open version closed at the new batch date and a new
-    open version; unchanged and untouched ids keep their rows.
-    """
-    attrs = ["name", "country", "email"]
-    incoming = (
-        batch.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "batch_date")
-        .agg(F.max(F.struct("source_file", *attrs)).alias("_r"))
-        .select("customer_id", "batch_date", *[F.col(f"_r.{a}").alias(a) for a in attrs])
-    )
-    open_rows = history.where("is_current").select(
-        "customer_id", F.struct(*attrs).alias("_open")
-    )
-    compared = incoming.join(open_rows, "customer_id", "left")
-    changed = compared.where(F.col("_open").isNull() | ~F.col("_open").eqNullSafe(F.struct(*attrs)))
-    new_rows = changed.select(
+def customer_days(customers: DataFrame) -> DataFrame:
+    """(customer_id, valid_from, valid_to, starts, record): raw records before ``merge_days`` places them in time."""
+    return customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
-        *attrs,
         F.col("batch_date").alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    closing = changed.select("customer_id", F.col("batch_date").alias("_closed_at"))
-    updated = history.join(closing, "customer_id", "left").select(
-        "customer_id",
-        *attrs,
-        "valid_from",
-        F.when(F.col("is_current") & F.col("_closed_at").isNotNull(), F.col("_closed_at"))
-        .otherwise(F.col("valid_to"))
-        .alias("valid_to"),
-        (F.col("is_current") & F.col("_closed_at").isNull()).alias("is_current"),
+        F.lit(True).alias("starts"),
+        F.struct("source_file", *CUSTOMER_ATTRS).alias("record"),
     )
-    return updated.unionByName(new_rows)
+
+
+def merge_days(days: DataFrame) -> DataFrame:
+    """Several lists of ``customer_days`` as one, with the version that each starts, if any, and its end.
+
+    Of one id and batch, the greatest record counts.  A version starts where the
+    attributes differ from the batch before, and ends the version before it.
+    Batches may come in any order.
+    """
+    one = days.groupBy("customer_id", "valid_from").agg(F.max("record").alias("record"))
+    by_date = Window.partitionBy("customer_id").orderBy("valid_from")
+    attrs = F.struct(*[F.col(f"record.{a}") for a in CUSTOMER_ATTRS])
+    before = F.lag(attrs).over(by_date)
+    starting = one.withColumn("starts", before.isNull() | ~before.eqNullSafe(attrs))
+    later = F.min(F.when(F.col("starts"), F.col("valid_from"))).over(by_date.rowsBetween(1, Window.unboundedFollowing))
+    return starting.select("customer_id", "valid_from", F.when(F.col("starts"), later).alias("valid_to"), "starts", "record")
+
+
+def customer_versions(days: DataFrame) -> DataFrame:
+    """The validity intervals in a list of ``merge_days``."""
+    attrs = [F.col(f"record.{a}") for a in CUSTOMER_ATTRS]
+    return days.where("starts").select("customer_id", *attrs, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def sales_latest_version(sales: DataFrame) -> DataFrame:
+    """One row per sale id: the latest batch's record, copies and versions."""
+    versions = merge_versions(record_versions(sales, "sale_id", SALE_ATTRS), "sale_id", SALE_ATTRS)
+    return current_records(versions, "sale_id", SALE_ATTRS)
 
 
 def price_change_history(products: DataFrame) -> DataFrame:

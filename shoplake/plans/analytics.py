@@ -20,30 +20,6 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return Silver.build(Bronze.read(spark, folder)).enriched
 
 
-def customer_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per customer id: its newest raw record and its number of versions."""
-    return history.current_state(
-        Bronze.read(spark, folder).customers, "customer_id", ["name", "country", "email"]
-    )
-
-
-def product_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per product id: its newest raw record and its number of versions."""
-    return history.current_state(
-        Bronze.read(spark, folder).products, "product_id", ["name", "category", "price"]
-    )
-
-
-def sales_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sale id: the latest batch's record, its copies and versions."""
-    return history.sales_latest_version(Bronze.read(spark, folder).sales)
-
-
-def customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Validity intervals of each customer id's attributes over batch dates."""
-    return history.customer_history(Bronze.read(spark, folder).customers)
-
-
 def enrich_sales_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale once, with the customer attributes and the price valid on its date."""
     b = Bronze.read(spark, folder)

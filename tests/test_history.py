@@ -1,43 +1,78 @@
-"""Current state, change history and price changes: batch-by-batch equals all at once."""
+"""Stored current records and change history: batch by batch equals all at once.  All small rows are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from shoplake.operators import history
+from shoplake.plans import current
+from shoplake.sources import schemas
+from shoplake.sources.keyed import KeyedTable
 from shoplake.sources.tables import Bronze
 
+D = dt.date
+ATTRS = history.CUSTOMER_ATTRS
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
 
-def _batches(df):
-    return sorted(r[0] for r in df.select("batch_date").distinct().collect())
 
+def merged(table, batch, *names):
+    return table.merge(history.record_versions(batch, "customer_id", ATTRS), lambda v: history.merge_versions(v, "customer_id", ATTRS), set(names))
 
-def test_upserts_equal_full_computation(spark, sf001):
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, sf001, scratch_dir):
     customers = Bronze.read(spark, sf001).customers
-    attrs = ["name", "country", "email"]
-    dates = _batches(customers)
-    state = history.CurrentStateTable.empty_like(customers, "customer_id", attrs)
-    for chunk in (dates[:100], dates[100:250], dates[250:]):
-        batch = customers.where(customers.batch_date.isin(chunk))
-        state = history.CurrentStateTable(
-            "customer_id", attrs, state.records.checkpoint(), state.versions.checkpoint()
-        ).merge(batch)
-    full = history.current_state(customers, "customer_id", attrs)
-    assert sorted(map(str, state.table().collect())) == sorted(map(str, full.collect()))
-
-
-def test_history_merge_equals_full_history(spark, sf001):
+    one = customers.where("customer_id is not null").select("customer_id").first()[0]
+    late = customers.where(customers.customer_id == one)
+    table = KeyedTable(spark, scratch_dir, "customers", ["customer_id"], buckets=8)
+    merged(table, customers.where(customers.customer_id != one), "first")
+    before = dict(table.folders)
+    assert len(merged(table, late, "second")) == 1
+    assert sum(table.folders[b] != before[b] for b in before) == 1
+    again = KeyedTable(spark, scratch_dir, "customers", ["customer_id"])
+    assert (again.folders, again.batches, again.buckets) == (table.folders, {"first", "second"}, 8)
+    assert merged(again, late, "second") == [] and again.folders == table.folders
+    full = history.merge_versions(history.record_versions(customers, "customer_id", ATTRS), "customer_id", ATTRS)
+    assert rows(again.read().select(full.columns)) == rows(full)
+
+
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, sf001, scratch_dir):
     customers = Bronze.read(spark, sf001).customers
-    dates = _batches(customers)
-    cut = dates[len(dates) // 2]
-    early = customers.where(customers.batch_date <= cut)
-    merged = history.customer_history(early)
-    later = [d for d in dates if d > cut][:6]
-    for day in later:
-        merged = history.close_changed_versions(merged, customers.where(customers.batch_date == day)).checkpoint()
-    upto = later[-1]
-    full = history.customer_history(customers.where(customers.batch_date <= upto))
-    assert sorted(map(str, merged.collect())) == sorted(map(str, full.collect()))
-
-
-def test_one_current_version_per_id(spark, sf001):
-    h = history.customer_history(Bronze.read(spark, sf001).customers)
-    assert h.where("is_current").groupBy("customer_id").count().where("count != 1").count() == 0
+    table = KeyedTable(spark, scratch_dir, "customers", ["customer_id"], buckets=4)
+    merged(table, customers.limit(50), "first")
+    try:
+        table.merge(history.record_versions(customers, "customer_id", ATTRS), lambda v: v.select("no_such_column"), {"second"})
+    except Exception:
+        pass
+    stored = KeyedTable(spark, scratch_dir, "customers", ["customer_id"])
+    assert stored.batches == {"first"} and stored.read().count() == table.read().count()
+
+
+def test_files_that_come_later_are_merged_once(spark, scratch_dir):
+    def folder(name, records):
+        spark.createDataFrame(records, schemas.BRONZE_CUSTOMERS).write.parquet(f"{scratch_dir}/{name}/bronze_customers.parquet")
+        return f"{scratch_dir}/{name}"
+
+    first = [(1, "A", "Peru", "a@b.org", D(2025, 1, 1), "f1"), (1, "A", "Peru", "a@b.org", D(2025, 1, 5), "f5"), (2, None, None, None, D(2025, 1, 2), "f2"), (None, "x", "x", "x", D(2025, 1, 2), "f2")]
+    late = [(1, "B", "Peru", "a@b.org", D(2025, 1, 3), "f3"), (2, "C", None, None, D(2025, 1, 2), "f2b"), (3, "N", "Chad", "n@b.org", D(2025, 1, 6), "f6")]
+    root = f"{scratch_dir}/stored"
+    assert len(current.customer_history(spark, folder("a", first), root).collect()) == 2
+    both = folder("b", first + late)
+    for _ in range(2):
+        found = sorted(tuple(r) for r in current.customer_history(spark, both, root).select("customer_id", "name", "valid_from", "valid_to", "is_current").collect())
+        assert found == [
+            (1, "A", D(2025, 1, 1), D(2025, 1, 3), False),
+            (1, "A", D(2025, 1, 5), None, True),
+            (1, "B", D(2025, 1, 3), D(2025, 1, 5), False),
+            (2, "C", D(2025, 1, 2), None, True),
+            (3, "N", D(2025, 1, 6), None, True),
+        ]
+        states = sorted(tuple(r) for r in current.customer_current_state(spark, both, root).select("customer_id", "name", "versions").collect())
+        assert states == [(1, "A", 2), (2, "C", 2), (3, "N", 1)]
+
+
+def test_an_empty_table_has_no_current_records(spark, scratch_dir):
+    spark.createDataFrame([], schemas.BRONZE_CUSTOMERS).write.parquet(f"{scratch_dir}/bronze_customers.parquet")
+    assert current.customer_current_state(spark, scratch_dir).count() == current.customer_history(spark, scratch_dir).count() == 0
