@@ -13,7 +13,7 @@ reported as doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import revenue, revenue_parts, with_amounts
@@ -100,23 +100,41 @@ def client_activity(
 GROUP_COLUMNS = ("gold_table", "customer_id", "name", "country", "category")
 
 
-def paired_groups(enriched: DataFrame, customers_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
-    """Every row of the three gold tables by its group, with its number of paired rows and its revenue.
+SUMS = {
+    "pairs": "long",
+    "priced": "long",
+    "large_lines": "long",
+    "units": "decimal(38,0)",
+    "amount_cents": "decimal(38,2)",
+    "amount_large": "double",
+    "sales": "long",
+    "buyers": "long",
+}
+
+
+def group_sums(enriched: DataFrame, customers_clean: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Every row of the three gold tables by its group, with sums from which its measures follow.
 
     A paired row is an enriched row with a clean dimension row.  Columns that
-    a table doesn't group by are null.
+    a table doesn't group by are null.  All sums can be added and taken away.
+    Distinct sales and buyers of a country are left at 0.
     """
 
     def sold(clean: DataFrame, key: str, *names: str) -> DataFrame:
-        lines = with_amounts(enriched).groupBy(key).agg(F.count(F.lit(1)).alias("lines"), *revenue_parts())
+        lines = with_amounts(enriched).groupBy(key).agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.count("total_amount").alias("priced"),
+            F.count("amount_large").alias("large_lines"),
+            F.sum(F.col("quantity").cast("decimal(20,0)")).alias("units"),
+            *revenue_parts(),
+        )
         copies = clean.groupBy(key, *names).agg(F.count(F.lit(1)).alias("copies"))
-        times = {name: F.col(name) * F.col("copies") for name in ("lines", "amount_cents", "amount_large")}
-        return lines.join(copies, key).withColumns(times)
+        return lines.join(copies, key).withColumns({c: F.coalesce(F.col(c), F.lit(0)) * F.col("copies") for c in SUMS if c in lines.columns})
 
     def rows(table: str, found: DataFrame, *group: str) -> DataFrame:
-        totals = found.groupBy(*group).agg(F.sum("lines").alias("pairs"), *revenue_parts()).withColumn("revenue", revenue())
+        totals = found.groupBy(*group).agg(*[(F.sum(c) if c in found.columns else F.lit(0)).cast(t).alias(c) for c, t in SUMS.items()])
         missing = {c: F.lit(None).cast("long" if c == "customer_id" else "string") for c in GROUP_COLUMNS[1:] if c not in group}
-        return totals.withColumns({"gold_table": F.lit(table), **missing}).select(*GROUP_COLUMNS, "pairs", "revenue")
+        return totals.withColumns({"gold_table": F.lit(table), **missing}).select(*GROUP_COLUMNS, *SUMS)
 
     buyers = sold(customers_clean, "customer_id", "name", "country")
     return (
@@ -126,17 +144,8 @@ def paired_groups(enriched: DataFrame, customers_clean: DataFrame, products_clea
     )
 
 
-def touched_groups(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Groups of ``paired_groups`` that have more paired rows after than before, with both revenues."""
-    both = before.withColumn("new", F.lit(False)).union(after.withColumn("new", F.lit(True)))
-    # A group has one row at most on each side; grouping takes nulls as equal, which a join would not.
-    side = lambda column, new: F.max(F.when(F.col("new") == new, F.col(column)))
-    compared = both.groupBy(*GROUP_COLUMNS).agg(
-        side("revenue", False).alias("revenue_before"),
-        side("revenue", True).alias("revenue_after"),
-        side("pairs", False).alias("_before"),
-        side("pairs", True).alias("_after"),
-    )
-    return compared.where(F.col("_after") > F.coalesce("_before", F.lit(0))).select(
-        *GROUP_COLUMNS, "revenue_before", "revenue_after", F.col("_before").isNull().alias("is_new")
-    )
+def group_revenue(row: Column | None = None) -> Column:
+    """The revenue that ``group_sums`` hold, or a struct of them; null where no line has an amount."""
+    part = (lambda name: F.col(name)) if row is None else (lambda name: row[name])
+    cents = part("amount_cents").cast("double")
+    return F.when(part("priced") > 0, F.when(part("large_lines") > 0, cents + part("amount_large")).otherwise(cents))

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoplake.plans import daily, ingest, layers
+from shoplake.plans.live_gold import LiveGold
 from shoplake.sources import files, landing
 from shoplake.sources.tables import Bronze, read_table
 from shoplake.sources.warehouse import read_current, register_layers
@@ -121,7 +122,7 @@ def test_refresh_lists_the_touched_gold_rows(spark, scratch_dir):
         ("top_products", None, "Lamp", None, "Home", 2.0, 6.0, False),
         ("top_products", None, "Ball", None, None, 10.0, 15.0, False),
     }
-    stored = {r.country: r.total_sales for r in read_current(spark, root, "gold", "sales_by_country").collect()}
+    stored = {r.country: r.total_sales for r in LiveGold(spark, root).gold().sales_by_country.collect()}
     assert stored == {"PERU": 6.0, None: 10.0, "CHAD": 15.0}
 
 
