@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import analytics, history, identity, modeling
+from shoplake.operators import analytics, history, identity, modeling, recommend
 from shoplake.operators.joins import size_in_memory
 from shoplake.plans.layers import Silver
 from shoplake.sources.tables import Bronze
@@ -112,3 +112,12 @@ def sale_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repurchase_predictions(spark: SparkSession, folder: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Who is likely to buy again within 30 days after the cutoff, and who did."""
     return modeling.repurchase_predictions(_enriched(spark, folder), cutoff)
+
+
+def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Products that each buying customer hasn't bought but may like, best first.
+
+    How much customers' tastes differ is learned from the last month's purchases.
+    """
+    lines = _enriched(spark, folder).select("customer_id", "product_id", "quantity", "sale_date").checkpoint()
+    return recommend.recommend_products(lines, k, recommend.best_tastes(lines, k=k))
