@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import analytics, history, identity, modeling, recommend
 from shoplake.operators.joins import size_in_memory
+from shoplake.operators.silver import clean_customers
 from shoplake.plans.layers import Silver
 from shoplake.sources.tables import Bronze
 
@@ -121,3 +122,8 @@ def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Da
     """
     lines = _enriched(spark, folder).select("customer_id", "product_id", "quantity", "sale_date").checkpoint()
     return recommend.recommend_products(lines, k, recommend.best_tastes(lines, k=k))
+
+
+def mistyped_email_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers registered twice because their e-mail address was mistyped."""
+    return identity.mistyped_email_matches(clean_customers(Bronze.read(spark, folder).customers))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import revenue, revenue_parts, to_money, with_amounts
-from shoplake.operators import audits
+from shoplake.operators import audits, provenance
 from shoplake.operators.ranking import top_k_rank
 from shoplake.plans.layers import Gold, Silver
 from shoplake.sources.tables import Bronze
@@ -173,3 +173,9 @@ def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select(
         "customer_id", "name", "country", "total_spent", "number_of_purchases", "rank"
     )
+
+
+def gold_row_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files behind every row of the three gold tables."""
+    b = Bronze.read(spark, folder)
+    return provenance.gold_row_sources(b.customers, b.products, b.sales)
