@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import revenue, revenue_parts, to_money, with_amounts
-from shoplake.operators import audits, provenance
+from shoplake.operators import audits, breaks, provenance
 from shoplake.operators.ranking import top_k_rank
 from shoplake.plans.layers import Gold, Silver
 from shoplake.sources.tables import Bronze
@@ -179,3 +179,14 @@ def gold_row_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The landed files behind every row of the three gold tables."""
     b = Bronze.read(spark, folder)
     return provenance.gold_row_sources(b.customers, b.products, b.sales)
+
+
+def run_metric_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which rows per batch or revenue per day moved to another level."""
+    b = Bronze.read(spark, folder)
+    revenue_days = daily_revenue(spark, folder).select(F.lit("revenue").alias("metric"), F.col("sale_date").alias("day"), F.col("revenue").alias("value"))
+    series = revenue_days
+    for name, table in (("customers", b.customers), ("products", b.products), ("sales", b.sales)):
+        counts = table.groupBy(F.col("batch_date").alias("day")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+        series = series.unionByName(counts.withColumn("metric", F.lit(name)))
+    return breaks.level_breaks(series)
