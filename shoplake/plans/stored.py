@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import silver
+from shoplake.operators import backfill, silver
+from shoplake.operators.joins import size_in_memory
 from shoplake.plans.layers import Gold, Silver
 from shoplake.sources.tables import Bronze
 from shoplake.sources.warehouse import StoredVersions, current_version, new_run_folder, replace_table
@@ -84,3 +85,10 @@ def anonymise_inactive_customers(
     replace_table(built.public().enriched, root, "silver", "sales_enriched")
     replace_table(Gold.build(built).client_activity, root, "gold", "client_activity")
     return customers
+
+
+def backfill_run_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the report of every past daily run as it stood on its day, and return them all."""
+    b = Bronze.read(spark, folder)
+    history = backfill.run_history(b, size_in_memory(b.customers), size_in_memory(b.products))
+    return replace_table(history, root or new_run_folder(spark, "history"), "metrics", "run_history")

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.operators import history, modeling
+from shoplake.operators import backfill, history, modeling
 from shoplake.plans import stored, validation
+from shoplake.plans.layers import Gold, Silver, gate_report, summarise_run
 from shoplake.sources import schemas
+from shoplake.sources.tables import Bronze
 from shoplake.sources.warehouse import list_children, path_exists, read_current
+from tests.test_live_gold import made_up
 
 D = dt.date
 
@@ -130,3 +135,21 @@ def test_later_sales_never_change_a_prediction(spark):
     for i, row in whole.items():
         assert row.bought == (i % 2 == 0) and (row.probability > 0.5) == row.bought
         assert abs(row.probability - early[i].probability) < 1e-9
+
+
+def test_run_history_equals_a_run_on_each_day(spark):
+    r, days = random.Random(5), [dt.date(2025, 1, n) for n in (1, 2, 4)]
+    parts = [made_up(spark, r, ["f"], 24) for _ in days]
+    dated = [Bronze(*(t.withColumn("batch_date", F.lit(day)) for t in (p.customers, p.products, p.sales))) for p, day in zip(parts, days)]
+    found = {row["batch_date"]: row for row in backfill.run_history(dated[0].union(dated[1]).union(dated[2])).collect()}
+    assert sorted(found) == days
+    upto = None
+    for part, day in zip(dated, days):
+        upto = part if upto is None else upto.union(part)
+        silver, row = Silver.build(upto), found[day]
+        gold = Gold.build(silver)
+        summary = summarise_run(gold.sales_by_country, gold.top_products).first()
+        assert [row["customer_rows"], row["product_rows"], row["sale_rows"]] == [t.count() for t in (upto.customers, upto.products, upto.sales)]
+        assert row["violations"] == sum(check["violations"] for check in gate_report(upto, silver).collect())
+        assert (row["countries_count"], row["products_count"]) == (summary["countries_count"], summary["products_count"])
+        assert row["total_revenue"] == pytest.approx(gold.sales_by_country.agg(F.sum("total_sales")).first()[0] or 0)
