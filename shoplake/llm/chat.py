@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
-ASSISTANT = "assistant"
+ASSISTANT, SYSTEM = "assistant", "system"
 
 
 def _turn(role: Column | str, text: Column) -> Column:
@@ -56,7 +56,7 @@ LAYOUTS = (
     _pair("instruction", "output"),
     Layout(
         ("input", "instruction", "output"),
-        lambda: F.array(_turn("user", F.concat_ws("\n\n", "instruction", "input")), _turn(ASSISTANT, F.col("output"))),
+        lambda: F.array(_turn("user", F.concat_ws("\n\n", "instruction", F.nullif("input", F.lit("")))), _turn(ASSISTANT, F.col("output"))),
     ),
 )
 # Other names for the same speakers.
@@ -79,18 +79,23 @@ def _fingerprint(paths: Column) -> Column:
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` with a column ``turns``: array of (role, text).
 
-    Columns that no layout knows are carried along and don't count.  A record
+    Columns and fields of messages that no layout knows are carried along and
+    don't count.  A text in the column ``system`` becomes the first turn.  A record
     whose filled fields fit no layout has null turns.  Null texts and roles
     become empty.
     """
-    known = {p.split("[")[0] for layout in LAYOUTS for p in layout.paths}
-    there = {f.name: sorted(_paths(f.name, f.dataType)) for f in records.schema.fields if f.name in known}
+    known = {p for layout in LAYOUTS for p in layout.paths}
+    there = {f.name: sorted(known.intersection(_paths(f.name, f.dataType))) for f in records.schema.fields}
+    there = {column: paths for column, paths in there.items() if paths}
     nothing = F.array().cast("array<string>")
     filled = F.flatten(F.array(nothing, *(F.when(F.col(c).isNotNull(), F.array(*map(F.lit, paths))).otherwise(nothing) for c, paths in there.items())))
     print_of, turns = _fingerprint(filled), F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in LAYOUTS:
         if set(layout.paths) <= {p for paths in there.values() for p in paths}:
             turns = F.when(print_of == _fingerprint(F.array(*map(F.lit, layout.paths))), layout.turns()).otherwise(turns)
+    if SYSTEM in records.columns and isinstance(records.schema[SYSTEM].dataType, T.StringType):
+        first = F.when(F.coalesce(F.length(SYSTEM), F.lit(0)) > 0, F.array(_turn(SYSTEM, F.col(SYSTEM)))).otherwise(F.array().cast("array<struct<role:string,text:string>>"))
+        turns = F.concat(first, turns)
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     return records.withColumn("turns", F.transform(turns, lambda t: _turn(F.coalesce(names[t["role"]], t["role"]), t["text"])))
 

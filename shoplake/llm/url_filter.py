@@ -100,12 +100,14 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFra
     an empty host and path, no rule and no aliases, and is allowed.  The rules
     are configuration and become part of the plan.
     """
-    groups = connected_components(links.select(_bare(F.col("source")).alias("source"), _bare(F.col("target")).alias("target")), "source", "target")
+    # Without "://" there is no address that two pages could share.
+    proper = links.where(F.col("source").contains("://") & F.col("target").contains("://"))
+    groups = connected_components(proper.select(_bare(F.col("source")).alias("source"), _bare(F.col("target")).alias("target")), "source", "target")
     own = _decided(host_of(F.col("node")), path_of(F.col("node")), rules, "verdict")
     whole = groups.groupBy("component").agg(F.max(own == ALLOW).alias("allowed"), F.max(own == BLOCK).alias("blocked"))
     spread = groups.join(whole.where("blocked and not coalesce(allowed, false)"), "component").select(F.col("node").alias("_alias"), F.lit(BLOCK).alias("_inherited"))
-    # A null URL gets a key of its own kind: nulls match nothing, but would all meet in one task.
-    key = F.coalesce(_bare(F.col("url")), F.concat(F.lit("#"), F.monotonically_increasing_id().cast("string")))
+    # Other URLs get keys of their own, so that they match nothing and don't all meet in one task.
+    key = F.coalesce(F.when(F.col("url").contains("://"), _bare(F.col("url"))), F.concat(F.lit("#"), F.monotonically_increasing_id().cast("string")))
     url = F.col("url")
     judged = pages.withColumns({"host": host_of(url), "path": path_of(url), "_alias": key})
     host, path = F.col("host"), F.col("path")
