@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Workers get these functions by value, so the package has to be installed where the job starts only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHORTEST = 5
 
 
