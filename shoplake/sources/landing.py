@@ -22,7 +22,8 @@ JSON (sales): a body that is one object whose values are all objects is
 column-oriented (one record per row key in the union of the inner keys);
 otherwise every non-empty line is a record.  A record loads when it is an
 object whose id and quantity fields are absent, null or 64-bit integers and
-whose sale_date is absent, null, epoch milliseconds or a 'YYYY-MM-DD' text.
+whose sale_date is absent, null, or a date in the years 1 to 9999 given as
+epoch milliseconds or as a 'YYYY-MM-DD' text.
 """
 
 from __future__ import annotations
@@ -266,7 +267,7 @@ def typed_sales(records: DataFrame) -> DataFrame:
     from_millis = epoch_millis_to_date(F.try_variant_get(date_cell, "$", "bigint"))
     from_text = iso_text_to_date(F.try_variant_get(date_cell, "$", "string"))
     sale_date = F.when(kind == "BIGINT", from_millis).when(kind == "STRING", from_text)
-    date_ok = date_cell.isNull() | kind.isin("VOID", "BIGINT") | sale_date.isNotNull()
+    date_ok = date_cell.isNull() | (kind == "VOID") | sale_date.isNotNull()
     ok = F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull() & date_ok
     return records.select(
         "file_path",
