@@ -87,24 +87,28 @@ def enrich_sales_exact(
     products_clean: DataFrame,
     customers_bytes: int | None = None,
     products_bytes: int | None = None,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """The enriched fact plus the exact decimal line amount ``amount_cents``.
 
+    ``more`` columns come along as they are, each from the table that has it.
+
     ``products_clean`` may carry ``price_cents``; it is derived from ``price``
     when absent.  The ``*_bytes`` bounds (the sizes of the raw
     tables the dimensions were cleaned from) let the joins choose a broadcast
     without computing the clean tables.
     """
+    own = lambda table: [c for c in more if c in table.columns]
     facts = sales.where(F.col("sale_id").isNotNull()).select(
-        "sale_id", "sale_date", "customer_id", "product_id", "quantity"
+        "sale_id", "sale_date", "customer_id", "product_id", "quantity", *own(sales)
     )
     customers = customers_clean.select(
-        "customer_id", F.col("name").alias("customer_name"), "country"
+        "customer_id", F.col("name").alias("customer_name"), "country", *own(customers_clean)
     )
     if "price_cents" not in products_clean.columns:
         products_clean = products_clean.withColumn("price_cents", round_price(F.col("price")))
     products = products_clean.select(
-        "product_id", F.col("name").alias("product_name"), "category", "price_cents", F.col("price").alias("_price")
+        "product_id", F.col("name").alias("product_name"), "category", "price_cents", F.col("price").alias("_price"), *own(products_clean)
     )
     joined = join_dimension(facts, products, "product_id", dim_bytes=products_bytes, hot_in=sales)
     joined = join_dimension(joined, customers, "customer_id", dim_bytes=customers_bytes, hot_in=sales)
@@ -112,6 +116,7 @@ def enrich_sales_exact(
         *ENRICHED_COLUMNS[:-1],
         line_total(F.col("quantity"), F.col("price_cents"), F.col("_price")).alias("total_amount"),
         amount(F.col("quantity"), F.col("price_cents")).alias("amount_cents"),
+        *more,
     )
 
 
