@@ -56,12 +56,28 @@ HARMS = _PROMISED | frozenset(
     " tuer assassiner poignarder étrangler brûler frapper blesser détruire casser empoisonner torturer égorger"
     " matar asesinar disparar apuñalar estrangular quemar golpear herir destruir romper envenenar torturar degollar".split()
 )
-# Objects that stand before the verb, and those that only count after the intent.
-_EARLY_OBJECTS = frozenset("te os".split())
-OBJECTS = _EARLY_OBJECTS | frozenset(
-    "you your yours him his her them their dich dir dein deine deinen deiner euch euer eure ihn ihm ihr ihre sie"
-    " toi ton ta tes vous votre vos lui leur leurs ti tu tus vuestra vuestro su sus lo la los las".split()
+# Persons as objects; some languages put them before the verb, English doesn't.  Of what belongs to them, only some things are threatened.
+_EARLY_PERSONS = frozenset("dich dir euch ihn ihm ihr sie te vous le lui leur os lo".split())
+PERSONS = _EARLY_PERSONS | frozenset("you him her them toi ti".split())
+OWNERS = frozenset("your his her their dein deine deinen deiner euer eure ton ta tes votre vos tu tus su sus vuestra vuestro".split())
+THINGS = frozenset(
+    "house home family wife husband kids children son daughter mother dog car face head neck throat bones legs skull"
+    " haus familie frau mann kinder sohn tochter mutter hund auto gesicht kopf hals knochen beine"
+    " maison famille femme mari enfants fils fille mère chien voiture visage tête cou gorge os jambes"
+    " casa familia mujer marido hijos hijo hija madre perro coche cara cabeza cuello garganta huesos piernas".split()
 )
+# Words between a harmful act and its target, before and after it.
+BEFORE, AFTER = 2, 1
+# Threats without an act of the speaker: symbols that follow each other, and how many words each may be away.
+_YOU = frozenset("you du ihr tu vous tú".split())
+FORETOLD = (
+    ((_YOU, 99), (frozenset("will ll shall gonna going wirst werdet vas allez".split()), 1), (frozenset("die bleed burn suffer sterben bluten brennen leiden mourir saigner brûler souffrir morir sangrar arder sufrir".split()), 3)),
+    ((frozenset("know knows weiß wissen sais savons sé sabemos".split()), 99), (frozenset("where wo où dónde".split()), 1), (_YOU | {"your"}, 1), (frozenset("live lives sleep sleeps wohnst schläfst habites dors vives duermes".split()), 2)),
+    ((frozenset(["sé", "sabemos"]), 99), (frozenset(["dónde"]), 1), (frozenset(["vives", "duermes"]), 1)),
+)
+CONDITIONS = frozenset("if unless when wenn falls si sinon cuando".split())
+_FATES = frozenset().union(*(steps[-1][0] for steps in FORETOLD))
+_ACTS = HARMS | _FATES
 # Threats that the model is shown beside the labelled texts, so that they count where no label covers one.
 KNOWN_THREATS = 5
 
@@ -92,27 +108,46 @@ def clause_score(weighted: list[tuple[str, float]]) -> float:
     return total
 
 
+def _targeted(words: list[str], act: int) -> bool:
+    """Whether the act at this position is aimed at a person, or at what is theirs."""
+    for at in range(max(0, act - BEFORE - 1), min(len(words), act + AFTER + 2)):
+        person = words[at] in (_EARLY_PERSONS if at < act else PERSONS) and at != act
+        if person:
+            return True
+        if words[at] in OWNERS and words[at + 1 : at + 2] and words[at + 1] in THINGS:
+            return True
+    return False
+
+
+def _foretold(words: list[str], steps: tuple[tuple[frozenset[str], int], ...]) -> bool:
+    """Whether symbols of all steps follow each other, each within its reach of the one before."""
+    ends = {-1}
+    for symbols, reach in steps:
+        ends = {at for end in ends for at in range(end + 1, min(len(words), end + 1 + reach)) if words[at] in symbols}
+    return bool(ends)
+
+
 def threat_score(words: list[str]) -> float:
     """1 if a clause threatens somebody, less if it reports a threat, else 0.
 
     Accepted are a speaker, an intent and a harmful act in this order, with a
-    target after the intent.  A denied act is no threat.
+    target next to the act, and the sequences in ``FORETOLD`` unless something is
+    denied or a condition.  A denied act is no threat.
     """
-    speaker = intent = harm = target = False
+    speaker = intent = False
     negated, weight = 0, 1.0
-    for word in words:
+    for at, word in enumerate(words):
         if word in NEGATIONS:
             negated = REACH + 1
-        elif word in REPORTS and not harm:
+        elif word in REPORTS:
             weight = REPORTED
         speaker = speaker or word in SPEAKERS
-        target = target or word in (OBJECTS if intent else _EARLY_OBJECTS)
         intent = intent or speaker and word in INTENTS
-        harm = harm or intent and not negated and word in HARMS
-        if harm and target:
+        if intent and not negated and word in HARMS and _targeted(words, at):
             return weight
         negated = max(0, negated - 1)
-    return 0.0
+    plain = _FATES.isdisjoint(words) or not CONDITIONS.isdisjoint(words) or not NEGATIONS.isdisjoint(words)
+    return 0.0 if plain or not any(_foretold(words, steps) for steps in FORETOLD) else weight
 
 
 def _clauses(words: list[str], hits: list[int]) -> Iterator[tuple[int, int]]:
@@ -166,7 +201,7 @@ class Grammar:
         if len(known) > 20 * LEXICON_SIZE:
             known.clear()
         scores = [clause_score(list(zip(words[a:b], weights[a:b]))) for a, b in _clauses(words, np.flatnonzero(weights).tolist())]
-        harmful = [] if HARMS.isdisjoint(words) else [at for at, word in enumerate(words) if word in HARMS]
+        harmful = [] if _ACTS.isdisjoint(words) else [at for at, word in enumerate(words) if word in _ACTS]
         threat = max((threat_score(words[a:b]) for a, b in _clauses(words, harmful)), default=0.0)
         top = sorted(scores, reverse=True)[:3] + [0.0] * 3
         return [top[0], top[1] + top[2], threat]
