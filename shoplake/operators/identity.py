@@ -62,7 +62,8 @@ def mistyped_email_matches(customers_clean: DataFrame, name_slips: int = 2) -> D
     without = F.transform(at, lambda i: F.xxhash64(F.concat(F.substring("email", F.lit(1), i - 1), F.substring("email", i + 1, F.length("email")))))
     forms = rows.select("email").distinct().select("email", F.explode(F.array_distinct(F.array_append(without, F.xxhash64("email")))).alias("form"))
     other = forms.select(F.col("email").alias("other"), "form")
-    near = forms.join(other, "form").where("email < other").select("email", "other").distinct().where(_one_slip(F.col("email"), F.col("other")))
+    # An address has as many forms as characters, so a small table of addresses still makes forms too large to broadcast.
+    near = forms.hint("merge").join(other, "form").where("email < other").select("email", "other").distinct().where(_one_slip(F.col("email"), F.col("other")))
     both_ways = near.union(near.select("other", "email"))
 
     a = rows.select(F.col("customer_id").alias("customer_a"), F.col("name").alias("_name_a"), F.col("email").alias("email_a"))

@@ -59,3 +59,10 @@ def test_mistyped_addresses_equal_all_pairs(spark):
     expected = {(i, j, a, b, n) for (i, j), (n, a, b) in pairs.items() if not addresses(i) & addresses(j)}
     assert expected and {tuple(r) for r in mistyped_email_matches(clean).collect()} == expected
     assert mistyped_email_matches(clean.limit(0)).count() == 0
+
+
+def test_forms_of_addresses_are_never_broadcast(spark):
+    rows = [(i, "Ann", "PERU", f"ann{i}@x.org") for i in range(3)]
+    found = mistyped_email_matches(spark.createDataFrame(rows, "customer_id long, name string, country string, email string"))
+    assert len(found.collect()) == 3
+    assert "BroadcastHashJoin [form" not in found._jdf.queryExecution().executedPlan().toString()
