@@ -43,6 +43,8 @@ BLOCK_CHARS = 1_000_000
 REMEMBERED = 80_000
 # Characters of new stretches that are encoded together.
 LEARNED_CHARS = 10_000
+# A block takes megabytes.  Parquet looks at sizes only every 100 rows unless told otherwise, and tasks hold what isn't written yet.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 _STRETCHES = re.compile(r"(?<=\S)(?= )")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "groups")
@@ -244,6 +246,12 @@ def _measure(found: list[tuple[bytes, bytes] | None], tokenizers: TokenizerPair,
     return measures, a_ids[link_a].astype(np.int64) << 32 | b_ids[link_b]
 
 
+def store_blocks(blocks: DataFrame, path: str) -> DataFrame:
+    """The blocks written to a new folder such that tasks write and read only a few at a time."""
+    blocks.write.options(**SMALL_ROW_GROUPS).parquet(path)
+    return blocks.sparkSession.read.parquet(path)
+
+
 def align_tokenizers(
     docs: DataFrame, ranks: dict[bytes, int], piece_model: bytes, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
@@ -256,8 +264,7 @@ def align_tokenizers(
     no tokens: zeros, and null groups.  Rows with equal ids are measured each.
     """
     spark, path = docs.sparkSession, new_run_folder(docs.sparkSession, "alignment")
-    aligned_blocks(docs, ranks, piece_model, id_col, text_col, block_chars).write.parquet(path)
-    blocks = spark.read.parquet(path)
+    blocks = store_blocks(aligned_blocks(docs, ranks, piece_model, id_col, text_col, block_chars), path)
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "_p"))
     # A pair has one row a block, so even the most frequent one is no large group.
     total = F.sum("_p.counts").over(Window.partitionBy("_p.pairs"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 import random
@@ -10,6 +11,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -179,3 +181,11 @@ def test_mix_comes_near_its_targets(spark, scratch_dir):
         longest = max(row["size"] for row in found if source[row["doc_id"]] == s)
         assert target[s] - taken[s] <= (25 if len([x for x in rows if x[3] == s]) > 30 else longest)
     assert mixing.mix(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_large_blocks_are_stored_a_few_together(spark, scratch_dir):
+    blocks = spark.range(0, 40, 1, 1).selectExpr("id as block", "cast(array_join(transform(sequence(1, 20000), i -> sha2(string(id * 20000 + i), 256)), '') as binary) as links")
+    assert token_alignment.store_blocks(blocks, f"{scratch_dir}/blocks").count() == 40
+    (path,) = glob.glob(f"{scratch_dir}/blocks/*.parquet")
+    stored = pq.ParquetFile(path).metadata
+    assert max(stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)) < 24 << 20
