@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from shoplake.operators import silver
 from shoplake.plans import layers, layers_sql
+from tests.builders import DIRTY_CUSTOMERS, DIRTY_PRODUCTS, DIRTY_SALES, bronze
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -28,3 +31,11 @@ CASES = [
 def test_matches_sql(spark, data_dir, enriched_files, scale, name, job, sql, ordered):
     folder = os.path.join(data_dir, scale)
     assert_same_rows(job(spark, folder), duckdb_result(folder, sql, enriched_files(folder)), ordered=ordered)
+
+
+@pytest.mark.parametrize("sizes, order", [((2 << 30, 1 << 20), ["customer_id", "product_id"]), ((1 << 20, 2 << 30), ["product_id", "customer_id"])])
+def test_narrow_sales_meet_the_larger_dimension_first(spark, sizes, order):
+    b = bronze(spark, DIRTY_CUSTOMERS, DIRTY_PRODUCTS, DIRTY_SALES)
+    lines = silver.enrich_sales_exact(b.sales, silver.clean_customers(b.customers), silver.clean_products_exact(b.products), *sizes)
+    joins = re.findall(r"Join Inner, \(+(\w+)#", lines._jdf.queryExecution().analyzed().toString())
+    assert joins[::-1] == order
