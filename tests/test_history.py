@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shoplake.operators import history
 from shoplake.plans import current
 from shoplake.sources import schemas
-from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.keyed import BUCKET, KeyedTable
 from shoplake.sources.tables import Bronze
 
 D = dt.date
@@ -76,3 +78,17 @@ def test_files_that_come_later_are_merged_once(spark, scratch_dir):
 def test_an_empty_table_has_no_current_records(spark, scratch_dir):
     spark.createDataFrame([], schemas.BRONZE_CUSTOMERS).write.parquet(f"{scratch_dir}/bronze_customers.parquet")
     assert current.customer_current_state(spark, scratch_dir).count() == current.customer_history(spark, scratch_dir).count() == 0
+
+
+def test_rows_dealt_to_buckets_are_shuffled_once(spark, scratch_dir):
+    table, plans = KeyedTable(spark, scratch_dir, "counts", ["id"], buckets=4), []
+
+    def add_up(rows):
+        summed = rows.groupBy("id", BUCKET).agg(F.sum("n").alias("n"))
+        plans.append(summed._jdf.queryExecution().executedPlan().toString())
+        return summed
+
+    for n in (1, 2):
+        table.merge(spark.range(20).select("id", F.lit(n).cast("long").alias("n")), add_up, {str(n)}, dealt=True)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+    assert sorted(tuple(r) for r in table.read().select("id", "n").collect()) == [(i, 3) for i in range(20)]
