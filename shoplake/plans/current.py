@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import history
-from shoplake.sources.keyed import KeyedTable
+from shoplake.sources.keyed import BUCKET, KeyedTable
 from shoplake.sources.tables import read_table
 from shoplake.sources.warehouse import new_run_folder
 
 SINGLE_BATCHES = 2
 
 
-def merge_waiting(table: KeyedTable, raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def merge_waiting(table: KeyedTable, raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame], dealt: bool = False) -> DataFrame:
     """Merge the records of every file that the table lacks, oldest batch first; return the table's rows.
 
     Files are told apart by batch date and path, so one that comes late for an
-    old batch is merged too.
+    old batch is merged too.  ``dealt`` works as in ``KeyedTable.merge``.
     """
     file = F.concat_ws("|", F.coalesce(F.col("batch_date").cast("string"), F.lit("")), F.coalesce("source_file", F.lit("")))
     waiting: dict[str, set[str]] = {}
@@ -39,7 +39,7 @@ def merge_waiting(table: KeyedTable, raw: DataFrame, prepare: Callable[[DataFram
             # One row for each landed file, never for a record.
             files = table.spark.createDataFrame([(n,) for n in names], "_file string")
             batch = raw.withColumn("_file", file).join(F.broadcast(files), "_file", "left_semi").drop("_file")
-            table.merge(prepare(batch), combine, names)
+            table.merge(prepare(batch), combine, names, dealt)
     rows = table.read()
     return combine(prepare(raw.limit(0))) if rows is None else rows
 
@@ -51,7 +51,8 @@ def _current_records(spark: SparkSession, folder: str, root: str | None, entity:
         table,
         read_table(spark, folder, f"bronze_{entity}"),
         lambda batch: history.record_versions(batch, key, attrs),
-        lambda versions: history.merge_versions(versions, key, attrs),
+        lambda versions: history.merge_versions(versions, key, [*attrs, *(c for c in versions.columns if c == BUCKET)]),
+        dealt=True,
     )
     return history.current_records(rows, key, attrs)
 
