@@ -3,7 +3,9 @@
 Pages of one host share a template.  A *wrapper* is a regular expression
 without unions for such a template: tags, slots for text, optional groups
 ``( )?`` and repeated groups ``( )+``.  It is inferred by aligning the token
-streams of some of the host's pages one after another.  Stretches that follow
+streams of a few pages one after another.  This is done for all pages of a host,
+in small groups, and the wrapper found for most of them is the host's; so a few
+pages of another layout don't spoil it.  Stretches that follow
 themselves become repeated groups, what only some pages have becomes optional,
 and differing texts become slots (Crescenzi et al., "RoadRunner", 2001).  Texts
 that all aligned pages have in the same place stay as they are: they belong to
@@ -26,9 +28,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-# Pages of a host that its wrapper is inferred from, and bytes of wrappers up to which they are broadcast.
+from shoplake.operators.joins import join_dimension, size_in_memory
+
+# Pages that are aligned with each other, and bytes of wrappers up to which they are broadcast.
 PAGES_ALIGNED, BROADCAST_BYTES = 6, 64 << 20
 # Pages with different texts that have to share a text before it counts as the template's.
 LEAST_PAGES = 3
@@ -202,15 +205,26 @@ def main_text(page: str, section: str, template: frozenset[str] = frozenset()) -
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, section, template) for every host of (host, html), from its ``PAGES_ALIGNED`` pages with the smallest hashes."""
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html"), "html"))
-    some = pages.where("html <> ''").withColumn("_rank", rank).where(F.col("_rank") <= PAGES_ALIGNED).drop("_rank")
+    """(host, section, template) for every host of (id, host, html), from all of its pages.
+
+    The pages are dealt by their hash into groups of about ``PAGES_ALIGNED``, so
+    large hosts spread over tasks.  Each group gives a wrapper; the host's is the
+    one that was found for most pages.
+    """
+    pages = pages.where("html <> ''")
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("_pages")).checkpoint()
+    sized = join_dimension(pages, sizes, "host", dim_bytes=size_in_memory(sizes), hot_in=pages)
+    groups = F.greatest(F.lit(1), F.floor(F.col("_pages") / PAGES_ALIGNED))
+    dealt = sized.select("host", "html", F.pmod(F.xxhash64("id", "html"), groups).alias("_group"))
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
-        section, template = infer_wrapper(group["html"].tolist())
-        return pd.DataFrame({"host": group["host"].iloc[:1], "section": [section], "template": [template]})
+        section, template = infer_wrapper(sorted(group["html"]))
+        return pd.DataFrame({"host": group["host"].iloc[:1], "section": [section], "template": [template], "pages": [len(group)]})
 
-    return some.groupBy("host").applyInPandas(infer, "host string, section string, template array<string>")
+    found = dealt.groupBy("host", "_group").applyInPandas(infer, "host string, section string, template array<string>, pages long")
+    votes = found.groupBy("host", "section", "template").agg(F.sum("pages").alias("pages"))
+    most = votes.groupBy("host").agg(F.max_by(F.struct("section", "template"), F.struct("pages", "section", "template")).alias("_most"))
+    return most.select("host", "_most.section", "_most.template")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -221,7 +235,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     pages = pages.select(F.col(id_col).alias("id"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = infer_wrappers(pages.select("host", "html")).checkpoint()
+    wrappers = infer_wrappers(pages.select("id", "host", "html")).checkpoint()
     size = wrappers.agg(F.sum(F.length("host") + F.length("section") + F.octet_length(F.array_join("template", "")) + 16 * F.size("template") + 48)).first()[0] or 0
     joined = pages.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host", "left").select("id", "url", "html", "section", "template")
 

@@ -94,6 +94,16 @@ def test_text_of_the_template_is_left_out_without_any_marks(spark):
     assert {found[10 + i] for i in range(4)} == {"All about lamps\nTitle 1\nSummary\nsame\nMade in Ghent"}
 
 
+def test_a_page_of_another_layout_does_not_spoil_the_wrapper_of_its_host(spark):
+    page = '<body><div class="a"><p>All about lamps</p></div><div class="b"><h1>Title {0}</h1><p>{1}</p></div></body>'
+    rows = [(i, "http://a.example/", page.format(i, f"word{i} " * 20)) for i in range(60)]
+    odd = spark.range(500).selectExpr("concat('<body><div class=\"z\"><p>Moved ', id, '</p></div></body>') as html")
+    rows.append((60, "http://a.example/", odd.orderBy(html_text.F.xxhash64("html")).first()[0]))  # the first page by its hash
+    found = {r["id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(60)] == [f"Title {i}\n" + " ".join([f"word{i}"] * 20) for i in range(60)]
+    assert found[60].startswith("Moved ")
+
+
 def test_wrappers_generalise_by_optional_and_repeated_groups():
     assert html_text.fold(["h1", "p", "#", "/p", "p", "#", "/p", "p", "#", "/p"]) == ["h1", ("+", "p", "#", "/p")]
     assert html_text.align(["h1", "p", "hr"], ["h1", "img", "hr"]) == ["h1", ("?", "p"), ("?", "img"), "hr"]
