@@ -21,25 +21,35 @@ def gold_row_sources(customers: DataFrame, products: DataFrame, sales: DataFrame
 
     All inputs are raw.  Files come once each, in binary order.
     """
-    buyers = customer_records(customers, "source_file").distinct()
-    items = product_records(products, "source_file").distinct()
+    sent = customers.select("source_file").union(products.select("source_file")).union(sales.select("source_file")).where("source_file is not null").distinct()
+    names = sent.select("source_file", F.monotonically_increasing_id().alias("file")).checkpoint()
+    names_bytes = size_in_memory(names)
+
+    def numbered(table: DataFrame) -> DataFrame:
+        """The table with its files' numbers, which are shorter to shuffle, instead of their names."""
+        return join_dimension(table, names, "source_file", "left", dim_bytes=names_bytes, hot_in=table).drop("source_file")
+
+    customers, products, sales = numbered(customers), numbered(products), numbered(sales)
+    buyers = customer_records(customers, "file").distinct()
+    items = product_records(products, "file").distinct()
     dimensions = {"customer_id": buyers, "product_id": items}
-    files = {key: rows.select(key, "source_file").distinct().checkpoint() for key, rows in dimensions.items()}
-    sold = sales.where("sale_id is not null").select("customer_id", "product_id", "source_file").distinct()
+    files = {key: rows.select(key, "file").distinct().checkpoint() for key, rows in dimensions.items()}
+    sold = sales.where("sale_id is not null").select("customer_id", "product_id", "file").distinct()
     for key, held in files.items():  # sales that lack a clean row of either kind are in no gold row
         ids = held.select(key).distinct()
         sold = join_dimension(sold, ids, key, dim_bytes=size_in_memory(ids), hot_in=sales)
-    sold = sold.select("customer_id", "product_id", "source_file").checkpoint()
+    sold = sold.select("customer_id", "product_id", "file").checkpoint()
 
     def behind(key: str, other: str) -> DataFrame:
-        """Distinct (key, source_file) of an id's sales, of its own records and of what it was sold with."""
+        """Distinct (key, file) of an id's sales, of its own records and of what it was sold with."""
         met = join_dimension(sold.select(key, other).distinct(), files[other], other, dim_bytes=size_in_memory(files[other]), hot_in=sold)
         own = files[key].join(sold.select(key).distinct(), key, "left_semi")
-        return sold.select(key, "source_file").union(met.select(key, "source_file")).union(own).distinct().checkpoint()
+        return sold.select(key, "file").union(met.select(key, "file")).union(own).distinct().checkpoint()
 
     def rows(table: str, found: DataFrame, key: str, *group: str) -> DataFrame:
         groups = dimensions[key].select(key, *[g for g in group if g != key]).distinct()
-        listed = groups.join(found, key).groupBy(*group).agg(F.array_sort(F.collect_set("source_file")).alias("source_files"))
+        named = join_dimension(groups.join(found, key), names, "file", "left", dim_bytes=names_bytes, hot_in=found)
+        listed = named.groupBy(*group).agg(F.array_sort(F.collect_set("source_file")).alias("source_files"))
         missing = {c: F.lit(None).cast("long" if c == "customer_id" else "string") for c in GROUP_COLUMNS[1:] if c not in group}
         return listed.withColumns({"gold_table": F.lit(table), **missing}).select(*GROUP_COLUMNS, "source_files")
 
